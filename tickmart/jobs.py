@@ -279,3 +279,80 @@ def trading_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def item_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return MA.item_name_collisions(_t(spark, base_dir).item_versions)
+
+
+# ---------------------------------------------------------------- writing jobs
+#
+# These copy nothing back into ``base_dir``: each run works in a fresh folder
+# under ``spark.checkpoint.dir`` and returns what it stored.
+
+from tickmart.plans import pipelines as PL  # noqa: E402
+from tickmart.session import new_work_dir  # noqa: E402
+
+
+def _mart(spark: SparkSession, base_dir: str, name: str, facts: bool = True) -> tuple[PL.Mart, Tables]:
+    t = _t(spark, base_dir)
+    mart = PL.Mart(spark, new_work_dir(spark, name))
+    mart.bootstrap(dim=t.item_versions, facts=t.price_facts if facts else None)
+    return mart, t
+
+
+def catalog_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog intake into a fresh store; quarantined payloads kept beside it."""
+    t = _t(spark, base_dir)
+    loc = new_work_dir(spark, "catalog_ingest")
+    PL.ingest_catalog(t.catalog_payloads, loc)
+    return PL.ingest_catalog(t.catalog_payloads, loc)
+
+
+def price_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    loc = new_work_dir(spark, "price_ingest")
+    PL.ingest_prices(t.price_payloads, loc)
+    return PL.ingest_prices(t.price_payloads, loc)
+
+
+def stage_catalog_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PL.stage_catalog_reload(_t(spark, base_dir).catalog_payloads, new_work_dir(spark, "stage_catalog"))
+
+
+def stage_prices_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PL.stage_prices_reload(_t(spark, base_dir).price_payloads, new_work_dir(spark, "stage_prices"))
+
+
+def scd2_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return PL.scd2_merge_store(t.item_versions, t.catalog_payloads, new_work_dir(spark, "scd2_merge"))
+
+
+def fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    mart, t = _mart(spark, base_dir, "fact_load")
+    return PL.fact_load_store(mart, t.price_landing)
+
+
+def mart_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    mart, t = _mart(spark, base_dir, "mart_load")
+    try:
+        return PL.mart_load(mart, t.catalog_payloads, t.price_landing)
+    except C.IntegrityError:
+        return spark.createDataFrame([], PL.schemas.PRICE_FACTS)
+
+
+def full_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    mart, t = _mart(spark, base_dir, "full_run")
+    return PL.full_run(mart, t.catalog_payloads, t.price_payloads)
+
+
+def mart_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    mart, t = _mart(spark, base_dir, "mart_backfill")
+    return PL.mart_backfill(mart, t.catalog_payloads, t.price_landing)
+
+
+def fact_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    mart, _ = _mart(spark, base_dir, "fact_retention")
+    return PL.fact_retention(mart)
+
+
+def fact_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    mart, _ = _mart(spark, base_dir, "fact_compaction")
+    return PL.fact_compaction(mart)

@@ -224,6 +224,17 @@ def replay_catalog_runs(dim: DataFrame, observations: DataFrame) -> DataFrame:
     ``(run_ts, item_id)`` order; versions of one item tile time. Shuffles by item
     only; an item holds at most one observation per run.
     """
+    return replay_with_activity(dim, observations)[0]
+
+
+def replay_with_activity(dim: DataFrame, observations: DataFrame):
+    """Like :func:`replay_catalog_runs`, also returning when each version was active.
+
+    Returns ``(merged, activity)``; ``activity`` has ``(item_src_id, item_surr_id,
+    opened_at, closed_at)`` for every version active at some point of the replay.
+    ``opened_at`` NULL means active from the start, ``closed_at`` NULL means still
+    active. A lookup at time t takes versions with ``opened_at <= t < closed_at``.
+    """
     obs = observations.select("run_ts", *ITEM_COLS).distinct().withColumn("_init", F.lit(False))
     init_state = (
         dim_current(dim)
@@ -237,11 +248,10 @@ def replay_catalog_runs(dim: DataFrame, observations: DataFrame) -> DataFrame:
     )
     seq = obs.unionByName(init_state)
     w = Window.partitionBy("item_id").orderBy(F.col("run_ts").asc_nulls_first())
-    prev = {c: F.lag(c).over(w) for c in schemas.TRACKED}
     has_prev = F.lag(F.lit(1)).over(w).isNotNull()
     changed_any = None
     for c in schemas.TRACKED:
-        t = ~F.col(c).eqNullSafe(prev[c])
+        t = ~F.col(c).eqNullSafe(F.lag(c).over(w))
         changed_any = t if changed_any is None else (changed_any | t)
     seq = seq.withColumn("_change", ~F.col("_init") & (~has_prev | changed_any))
     opens = seq.where("_change").drop("_change", "_init")
@@ -261,7 +271,7 @@ def replay_catalog_runs(dim: DataFrame, observations: DataFrame) -> DataFrame:
     first_change = opens.groupBy(F.col("item_id").alias("item_src_id")).agg(F.min("run_ts").alias("_close"))
     old = dim.join(first_change, "item_src_id", "left")
     hit = F.col("is_active") & F.col("_close").isNotNull()
-    old = old.select(
+    closed_old = old.select(
         *[
             F.when(hit, F.col("_close")).otherwise(F.col(c)).alias(c) if c in ("end_dt", "ta_update_dt")
             else F.when(hit, F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_active"
@@ -269,7 +279,40 @@ def replay_catalog_runs(dim: DataFrame, observations: DataFrame) -> DataFrame:
             for c in schemas.DIM_COLUMNS
         ]
     )
-    return old.unionByName(new_rows)
+    merged = closed_old.unionByName(new_rows)
+    activity = old.where(F.col("is_active")).select(
+        "item_src_id", "item_surr_id",
+        F.lit(None).cast("timestamp_ntz").alias("opened_at"),
+        F.col("_close").alias("closed_at"),
+    ).unionByName(
+        opens.select(
+            F.col("item_id").alias("item_src_id"), "item_surr_id",
+            F.col("run_ts").alias("opened_at"), F.col("_next").alias("closed_at"),
+        )
+    )
+    return merged, activity
+
+
+def surrogate_at(rows: DataFrame, activity: DataFrame, time_col: str = "run_ts") -> DataFrame:
+    """Attach the key of the version active at each row's ``time_col`` (largest), else -1.
+
+    Joins on item id, then a range condition on the activity interval; an item
+    has few versions, so the fan-out before the per-row max is small.
+    """
+    a = activity.select(
+        F.col("item_src_id").alias("_a_item"), F.col("item_surr_id").alias("_a_surr"), "opened_at", "closed_at"
+    )
+    t = F.col(time_col)
+    cond = (
+        (F.col("item_id") == F.col("_a_item"))
+        & (F.col("opened_at").isNull() | (F.col("opened_at") <= t))
+        & (F.col("closed_at").isNull() | (F.col("closed_at") > t))
+    )
+    keys = rows.columns
+    j = rows.join(a, cond, "left")
+    return j.groupBy(*keys).agg(F.max("_a_surr").alias("_s")).select(
+        *keys, F.coalesce("_s", F.lit(schemas.UNKNOWN_SURR_ID).cast("bigint")).alias("item_surr_id")
+    )
 
 
 def accepted_observations(payloads: DataFrame, dim: DataFrame, until: Column | None = None):
