@@ -25,8 +25,8 @@ from tickmart.sources import payloads as P
 
 M = schemas.MEASURES
 
-PROGRESS_SCHEMA = "stage string, horizon timestamp_ntz, base_fact_id bigint"
-REJECTED_SCHEMA = "kind string, run_ts timestamp_ntz, reason string"
+PROGRESS_SCHEMA = schemas.columns("stage string, horizon timestamp_ntz, base_fact_id bigint")
+REJECTED_SCHEMA = schemas.columns("kind string, run_ts timestamp_ntz, reason string")
 
 
 def _scalar(df: DataFrame):

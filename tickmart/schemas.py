@@ -120,3 +120,19 @@ TABLES = {
 
 DIM_COLUMNS = ITEM_VERSIONS.fieldNames()
 FACT_COLUMNS = PRICE_FACTS.fieldNames()
+
+
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+    "boolean": T.BooleanType(), "double": T.DoubleType(), "timestamp_ntz": T.TimestampNTZType(),
+    "date": T.DateType(),
+}
+
+
+def columns(spec: str) -> T.StructType:
+    """A flat schema from ``"name type, ..."`` using simple type names (no session needed)."""
+    fields = []
+    for part in spec.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[typ]))
+    return T.StructType(fields)

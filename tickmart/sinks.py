@@ -92,6 +92,18 @@ class SnapshotTable:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_version(self, df: DataFrame, version: int) -> str:
+        """Write ``df`` as version ``version`` unless that version is already complete.
+
+        Streams key versions by micro-batch id, so a batch replayed after a
+        failure finds its version and writes nothing twice.
+        """
+        path = f"{self.root}/{VERSION_PREFIX}{version:08d}"
+        if exists(self.spark, f"{path}/_SUCCESS"):
+            return path
+        df.write.mode("overwrite").parquet(path)
+        return path
+
     def reload_if_rows(self, df: DataFrame) -> int:
         """Replace the table with ``df`` only when it has rows; returns rows written."""
         if df.isEmpty():
@@ -123,11 +135,15 @@ class AppendTable:
             .parquet(self.root)
         )
 
-    def read(self) -> DataFrame:
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """All rows, or only those written by batches before ``before_batch``."""
         full = StructType(self.schema.fields + [StructField("batch_id_", LongType())])
         if not exists(self.spark, self.root):
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.root)
+        df = self.spark.read.schema(full).parquet(self.root)
+        if before_batch is not None:
+            df = df.where(F.col("batch_id_") < before_batch)
+        return df
 
 
 class FactTable:
