@@ -356,3 +356,38 @@ def fact_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     mart, _ = _mart(spark, base_dir, "fact_compaction")
     return PL.fact_compaction(mart)
+
+
+# ---------------------------------------------------------------- approximate and models
+
+from tickmart.plans import approx as AP  # noqa: E402
+from tickmart.plans import models as MO  # noqa: E402
+
+
+def approx_spread_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_spread_quantiles(_t(spark, base_dir).price_facts)
+
+
+def approx_distinct_items_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_distinct_items_daily(_t(spark, base_dir).price_facts)
+
+
+def approx_heavy_volume_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_heavy_volume_items(_t(spark, base_dir).price_facts)
+
+
+def item_return_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.item_return_correlation(_t(spark, base_dir).price_facts)
+
+
+def price_forecast_next_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MO.price_forecast_next_window(_t(spark, base_dir).price_facts)
+
+
+def item_price_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MO.item_price_clusters(_t(spark, base_dir).price_facts)
+
+
+def price_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return MO.price_anomaly_scores(t.price_facts, t.item_versions)

@@ -125,7 +125,66 @@ def nonzero_nulls(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("n_rows") > 0)
 
 
-def unknown_member_present(dim: DataFrame) -> DataFrame:
-    """One row when the unknown member is missing (as a violation)."""
-    has = dim.where(F.col("item_surr_id") == schemas.UNKNOWN_SURR_ID).limit(1)
-    return dim.sparkSession.range(1).join(has.select(F.lit(0).alias("id")), "id", "left_anti")
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of the same results over the stored tables, for tests.
+
+CHECK_NOT_NULL_SQL = """
+SELECT 'item_versions' AS table_name, column_name, n_rows FROM (
+  UNPIVOT (SELECT
+    count(*) FILTER (WHERE item_surr_id IS NULL) AS item_surr_id,
+    count(*) FILTER (WHERE start_dt IS NULL) AS start_dt,
+    count(*) FILTER (WHERE end_dt IS NULL) AS end_dt,
+    count(*) FILTER (WHERE item_src_id IS NULL) AS item_src_id,
+    count(*) FILTER (WHERE is_active IS NULL) AS is_active,
+    count(*) FILTER (WHERE source_system IS NULL) AS source_system,
+    count(*) FILTER (WHERE source_entity IS NULL) AS source_entity,
+    count(*) FILTER (WHERE ta_insert_dt IS NULL) AS ta_insert_dt,
+    count(*) FILTER (WHERE ta_update_dt IS NULL) AS ta_update_dt
+  FROM item_versions) ON COLUMNS(*) INTO NAME column_name VALUE n_rows)
+UNION ALL
+SELECT 'price_facts', column_name, n_rows FROM (
+  UNPIVOT (SELECT
+    count(*) FILTER (WHERE price_5m_id IS NULL) AS price_5m_id,
+    count(*) FILTER (WHERE item_surr_id IS NULL) AS item_surr_id,
+    count(*) FILTER (WHERE ts IS NULL) AS ts,
+    count(*) FILTER (WHERE item_src_id IS NULL) AS item_src_id,
+    count(*) FILTER (WHERE source_system IS NULL) AS source_system,
+    count(*) FILTER (WHERE source_entity IS NULL) AS source_entity,
+    count(*) FILTER (WHERE ta_insert_dt IS NULL) AS ta_insert_dt
+  FROM price_facts) ON COLUMNS(*) INTO NAME column_name VALUE n_rows)
+"""
+
+CHECK_UNIQUE_KEY_SQL = """
+SELECT 'dim_pk' AS check_name, coalesce(CAST(item_surr_id AS VARCHAR), '') AS key_text, count(*) AS n_rows
+FROM item_versions GROUP BY item_surr_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fact_pk', coalesce(CAST(price_5m_id AS VARCHAR), ''), count(*)
+FROM price_facts GROUP BY price_5m_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fact_nk',
+  coalesce(CAST(item_src_id AS VARCHAR), '') || '|' || coalesce(strftime(ts, '%Y-%m-%d %H:%M:%S'), '') || '|' ||
+  coalesce(source_system, '') || '|' || coalesce(source_entity, ''), count(*)
+FROM price_facts GROUP BY item_src_id, ts, source_system, source_entity HAVING count(*) > 1
+"""
+
+CHECK_ONE_ACTIVE_VERSION_SQL = """
+SELECT item_src_id, count(*) AS n_rows FROM item_versions WHERE is_active
+GROUP BY item_src_id HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT f.price_5m_id, f.item_surr_id, f.item_src_id, f.ts FROM price_facts f
+WHERE NOT EXISTS (SELECT 1 FROM item_versions d WHERE d.item_surr_id = f.item_surr_id)
+"""
+
+CHECK_FACT_GRAIN_SQL = """
+SELECT item_src_id, ts, count(DISTINCT (source_system, source_entity)) AS n_labels, count(*) AS n_rows
+FROM price_facts GROUP BY item_src_id, ts HAVING count(DISTINCT (source_system, source_entity)) > 1
+"""
+
+CHECK_INT_RANGE_SQL = """
+SELECT batch_id, item_id, ts, loaded_at, high_price_volume, low_price_volume FROM price_landing
+WHERE item_id IS NOT NULL AND ts IS NOT NULL
+  AND (high_price_volume NOT BETWEEN -2147483648 AND 2147483647
+       OR low_price_volume NOT BETWEEN -2147483648 AND 2147483647)
+"""

@@ -478,3 +478,54 @@ def catalog_snapshot_diff(payloads: DataFrame) -> DataFrame:
         .when(~F.col("_state").eqNullSafe(F.col("_pstate")), "changed")
     )
     return both.select("loaded_at", "item_id", change.alias("change")).where(F.col("change").isNotNull())
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of the same results over the stored tables, for tests.
+
+DIM_CURRENT_SQL = """
+SELECT * FROM item_versions WHERE is_active
+"""
+
+DIM_SEED_UNKNOWN_SQL = """
+SELECT * FROM item_versions
+UNION ALL
+SELECT -1, TIMESTAMP '2000-01-01 23:00:00', TIMESTAMP '9999-12-31 23:59:59', -1, 'Default item', true,
+       9999, 9999, true, 'MANUAL', 'MANUAL', TIMESTAMP '2026-03-12 00:00:00', TIMESTAMP '2026-03-12 00:00:00'
+WHERE NOT EXISTS (SELECT 1 FROM item_versions WHERE item_surr_id = -1)
+"""
+
+DIM_AS_OF_SQL = """
+SELECT item_src_id, item_surr_id, start_dt, end_dt, item_name, is_member, ge_limit, value
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_src_id ORDER BY start_dt DESC, item_surr_id DESC) AS rn
+  FROM item_versions
+  WHERE start_dt <= TIMESTAMP '2026-03-08 12:00:00' AND TIMESTAMP '2026-03-08 12:00:00' < end_dt
+) WHERE rn = 1
+"""
+
+ITEM_CHANGE_LOG_SQL = """
+SELECT item_surr_id, item_src_id, start_dt, prev_surr_id,
+       item_name IS DISTINCT FROM p_name AS name_changed,
+       is_member IS DISTINCT FROM p_member AS member_changed,
+       ge_limit IS DISTINCT FROM p_limit AS limit_changed,
+       value IS DISTINCT FROM p_value AS value_changed
+FROM (
+  SELECT *,
+    lag(item_surr_id) OVER w AS prev_surr_id, lag(item_name) OVER w AS p_name,
+    lag(is_member) OVER w AS p_member, lag(ge_limit) OVER w AS p_limit, lag(value) OVER w AS p_value
+  FROM item_versions
+  WINDOW w AS (PARTITION BY item_src_id ORDER BY start_dt, item_surr_id)
+) WHERE prev_surr_id IS NOT NULL
+"""
+
+DIM_VALIDITY_CHECK_SQL = """
+SELECT item_surr_id, item_src_id,
+  CASE WHEN end_dt <= start_dt THEN 'empty'
+       WHEN prev_end > start_dt THEN 'overlap'
+       WHEN prev_end < start_dt THEN 'gap' END AS issue
+FROM (
+  SELECT *, lag(end_dt) OVER (PARTITION BY item_src_id ORDER BY start_dt, item_surr_id) AS prev_end
+  FROM item_versions
+) WHERE end_dt <= start_dt OR prev_end <> start_dt
+"""

@@ -263,3 +263,121 @@ def fact_relabel_dedup(facts: DataFrame) -> DataFrame:
 
 def run_time(value) -> Column:
     return ntz(value)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of the same results over the stored tables, for tests.
+
+FACT_FILTER_KEYS_SQL = """
+SELECT * FROM price_landing WHERE item_id IS NOT NULL AND ts IS NOT NULL
+"""
+
+FACT_LOOKUP_DIMENSION_SQL = """
+SELECT l.batch_id, l.item_id, l.ts, l.loaded_at, l.avg_high_price, l.avg_low_price,
+       l.high_price_volume, l.low_price_volume, coalesce(d.surr, -1) AS item_surr_id
+FROM price_landing l
+LEFT JOIN (SELECT item_src_id, max(item_surr_id) AS surr FROM item_versions WHERE is_active GROUP BY 1) d
+  ON d.item_src_id = l.item_id
+WHERE l.item_id IS NOT NULL AND l.ts IS NOT NULL
+"""
+
+FACT_NEW_ROWS_SQL = """
+SELECT item_id, ts, batch_id, loaded_at, avg_high_price, avg_low_price, high_price_volume, low_price_volume
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id, ts ORDER BY loaded_at,
+      avg_high_price NULLS LAST, avg_low_price NULLS LAST, high_price_volume NULLS LAST,
+      low_price_volume NULLS LAST, batch_id) AS rn
+  FROM price_landing l
+  WHERE item_id IS NOT NULL AND ts IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM price_facts f WHERE f.item_src_id = l.item_id AND f.ts = l.ts
+                    AND f.source_system = 'stg_market' AND f.source_entity = 'stg_5m_prices')
+) WHERE rn = 1
+"""
+
+LANDING_FIRST_WRITE_SQL = """
+WITH k AS (SELECT * FROM price_landing WHERE item_id IS NOT NULL AND ts IS NOT NULL),
+w AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id, ts ORDER BY loaded_at,
+      avg_high_price NULLS LAST, avg_low_price NULLS LAST, high_price_volume NULLS LAST,
+      low_price_volume NULLS LAST, batch_id) AS rn
+  FROM k),
+c AS (
+  SELECT item_id, ts, count(*) AS n_copies,
+    count(DISTINCT (avg_high_price, avg_low_price, high_price_volume, low_price_volume)) AS n_versions
+  FROM k GROUP BY 1, 2)
+SELECT w.item_id, w.ts, w.batch_id, w.avg_high_price, w.avg_low_price, w.high_price_volume,
+       w.low_price_volume, w.loaded_at, c.n_copies, c.n_versions
+FROM w JOIN c USING (item_id, ts) WHERE rn = 1
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+WITH p AS (
+  SELECT DISTINCT item_id, ts FROM price_landing l
+  WHERE item_id IS NOT NULL AND ts IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM price_facts f WHERE f.item_src_id = l.item_id AND f.ts = l.ts
+                    AND f.source_system = 'stg_market' AND f.source_entity = 'stg_5m_prices'))
+SELECT item_id, ts,
+  CAST(greatest(coalesce((SELECT max(price_5m_id) FROM price_facts), 0), 0)
+       + row_number() OVER (ORDER BY ts, item_id) AS BIGINT) AS price_5m_id
+FROM p
+"""
+
+FACT_LOAD_SQL = """
+WITH k AS (
+  SELECT loaded_at AS run_ts, * FROM price_landing WHERE item_id IS NOT NULL AND ts IS NOT NULL),
+bad AS (
+  SELECT DISTINCT run_ts FROM k
+  WHERE high_price_volume NOT BETWEEN -2147483648 AND 2147483647
+     OR low_price_volume NOT BETWEEN -2147483648 AND 2147483647),
+fresh AS (
+  SELECT * FROM k
+  WHERE run_ts NOT IN (SELECT run_ts FROM bad)
+    AND NOT EXISTS (SELECT 1 FROM price_facts f WHERE f.item_src_id = k.item_id AND f.ts = k.ts
+                    AND f.source_system = 'stg_market' AND f.source_entity = 'stg_5m_prices')),
+win AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id, ts ORDER BY run_ts,
+      avg_high_price NULLS LAST, avg_low_price NULLS LAST, high_price_volume NULLS LAST,
+      low_price_volume NULLS LAST) AS rn
+  FROM fresh),
+act AS (SELECT item_src_id, max(item_surr_id) AS surr FROM item_versions WHERE is_active GROUP BY 1)
+SELECT CAST(greatest(coalesce((SELECT max(price_5m_id) FROM price_facts), 0), 0)
+            + row_number() OVER (ORDER BY run_ts, ts, item_id) AS BIGINT) AS price_5m_id,
+       coalesce(act.surr, -1) AS item_surr_id, ts, item_id AS item_src_id, avg_high_price, avg_low_price,
+       CAST(high_price_volume AS INTEGER) AS high_price_volume, CAST(low_price_volume AS INTEGER) AS low_price_volume,
+       'stg_market' AS source_system, 'stg_5m_prices' AS source_entity, run_ts AS ta_insert_dt
+FROM win LEFT JOIN act ON act.item_src_id = win.item_id
+WHERE rn = 1
+"""
+
+FACT_WITH_VERSION_SQL = """
+SELECT f.price_5m_id, f.item_src_id, f.ts, f.item_surr_id, f.avg_high_price, f.avg_low_price,
+       f.high_price_volume, f.low_price_volume, d.item_name, d.is_member, d.ge_limit, d.start_dt AS version_start
+FROM price_facts f LEFT JOIN item_versions d ON d.item_surr_id = f.item_surr_id
+"""
+
+FACT_VERSION_AT_WINDOW_SQL = """
+SELECT price_5m_id, item_src_id, ts, item_surr_id, window_surr_id FROM (
+  SELECT f.price_5m_id, f.item_src_id, f.ts, f.item_surr_id,
+    (SELECT v.item_surr_id FROM item_versions v
+     WHERE v.item_src_id = f.item_src_id AND v.start_dt <= f.ts AND f.ts < v.end_dt
+     ORDER BY v.start_dt DESC, v.item_surr_id DESC LIMIT 1) AS window_surr_id
+  FROM price_facts f WHERE f.item_surr_id <> -1
+) WHERE window_surr_id IS DISTINCT FROM item_surr_id
+"""
+
+UNMATCHED_ITEMS_SQL = """
+SELECT item_src_id, count(*) AS n_facts, min(ts) AS first_ts, max(ts) AS last_ts,
+  EXISTS (SELECT 1 FROM item_versions d WHERE d.is_active AND d.item_surr_id <> -1
+          AND d.item_src_id = f.item_src_id) AS has_active
+FROM price_facts f WHERE item_surr_id = -1 GROUP BY item_src_id
+"""
+
+FACT_RELABEL_DEDUP_SQL = """
+SELECT price_5m_id, item_surr_id, ts, item_src_id, avg_high_price, avg_low_price, high_price_volume,
+       low_price_volume, source_system, source_entity, ta_insert_dt, n_labels
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_src_id, ts ORDER BY ta_insert_dt, price_5m_id) AS rn,
+    count(DISTINCT (source_system, source_entity)) OVER (PARTITION BY item_src_id, ts) AS n_labels
+  FROM price_facts
+) WHERE rn = 1
+"""

@@ -83,3 +83,50 @@ def fact_reconcile_landing(landing: DataFrame, facts: DataFrame) -> DataFrame:
         F.count_if(F.col("_l").isNotNull() & F.col("_s").isNotNull()).alias("n_stored"),
         F.count_if(F.col("_l").isNull()).alias("n_facts_only"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of the same results over the stored tables, for tests.
+
+LANDING_CORRECTIONS_SQL = """
+SELECT item_id, ts,
+  count(DISTINCT (avg_high_price, avg_low_price, high_price_volume, low_price_volume)) AS n_versions,
+  count(*) AS n_copies, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM price_landing WHERE item_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY item_id, ts
+HAVING count(DISTINCT (avg_high_price, avg_low_price, high_price_volume, low_price_volume)) > 1
+"""
+
+FEED_STALL_WINDOWS_SQL = """
+SELECT ts, count(DISTINCT loaded_at) AS n_fetches, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at, count(*) AS n_rows
+FROM price_landing WHERE ts IS NOT NULL GROUP BY ts HAVING count(DISTINCT loaded_at) >= 3
+"""
+
+WINDOW_COVERAGE_SQL = """
+WITH d AS (
+  SELECT CAST(unnest(generate_series(min(CAST(ts AS DATE)), max(CAST(ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM price_landing WHERE ts IS NOT NULL),
+c AS (SELECT CAST(ts AS DATE) AS day, count(DISTINCT ts) AS n FROM price_landing WHERE ts IS NOT NULL GROUP BY 1)
+SELECT d.day, coalesce(c.n, 0) AS n_windows, 288 - coalesce(c.n, 0) AS n_missing
+FROM d LEFT JOIN c USING (day)
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT CAST(ts AS DATE) AS day, count(*) AS n_rows,
+  count(*) FILTER (WHERE date_diff('second', ts, loaded_at) > 900) AS n_late,
+  max(date_diff('second', ts, loaded_at)) AS max_lag_seconds
+FROM price_landing WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+FACT_RECONCILE_LANDING_SQL = """
+WITH l AS (SELECT DISTINCT item_id, ts FROM price_landing WHERE item_id IS NOT NULL AND ts IS NOT NULL),
+s AS (SELECT DISTINCT item_src_id AS item_id, ts FROM price_facts
+      WHERE source_system = 'stg_market' AND source_entity = 'stg_5m_prices')
+SELECT CAST(coalesce(l.ts, s.ts) AS DATE) AS day,
+  count(l.item_id) AS n_landed,
+  count(*) FILTER (WHERE l.item_id IS NOT NULL AND s.item_id IS NOT NULL) AS n_stored,
+  count(*) FILTER (WHERE l.item_id IS NULL) AS n_facts_only
+FROM l FULL JOIN s ON l.item_id = s.item_id AND l.ts = s.ts
+GROUP BY 1
+"""

@@ -346,3 +346,171 @@ def item_name_collisions(dim: DataFrame) -> DataFrame:
         F.count_distinct("item_src_id").alias("n_items"),
         F.array_sort(F.collect_set("item_src_id")).alias("item_src_ids"),
     ).where(F.col("n_items") >= 2)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of the same results over the stored tables, for tests.
+
+_PRICES = "(SELECT * FROM price_facts WHERE source_system = 'stg_market' AND source_entity = 'stg_5m_prices')"
+
+MART_MARGIN_AFTER_TAX_SQL = """
+SELECT f.price_5m_id, f.item_src_id, f.ts,
+  CASE WHEN both_ THEN avg_high_price - avg_low_price END AS spread,
+  CASE WHEN both_ THEN least(floor(avg_high_price * 200 / 10000), 5000000) END::BIGINT AS tax,
+  CASE WHEN both_ THEN avg_high_price - avg_low_price - least(floor(avg_high_price * 200 / 10000), 5000000) END::BIGINT
+    AS margin,
+  CASE WHEN both_ AND f.item_surr_id <> -1 THEN
+    (avg_high_price - avg_low_price - least(floor(avg_high_price * 200 / 10000), 5000000)) * d.ge_limit END::BIGINT
+    AS profit_at_limit
+FROM (SELECT *, avg_high_price IS NOT NULL AND avg_low_price IS NOT NULL AS both_ FROM price_facts) f
+LEFT JOIN item_versions d ON d.item_surr_id = f.item_surr_id
+"""
+
+MART_VOLUME_FILTER_SQL = f"""
+SELECT item_src_id, CAST(sum(coalesce(high_price_volume, 0)) AS BIGINT) AS high_volume,
+       CAST(sum(coalesce(low_price_volume, 0)) AS BIGINT) AS low_volume
+FROM {_PRICES} f
+WHERE ts >= TIMESTAMP '2026-03-06 00:00:00' AND ts < TIMESTAMP '2026-03-09 00:00:00'
+GROUP BY 1 HAVING sum(coalesce(high_price_volume, 0)) >= 1000 AND sum(coalesce(low_price_volume, 0)) >= 1000
+"""
+
+LATEST_PRICE_SQL = f"""
+SELECT item_src_id,
+  max(ts) FILTER (WHERE avg_high_price IS NOT NULL) AS high_ts,
+  arg_max(avg_high_price, ts) FILTER (WHERE avg_high_price IS NOT NULL) AS avg_high_price,
+  max(ts) FILTER (WHERE avg_low_price IS NOT NULL) AS low_ts,
+  arg_max(avg_low_price, ts) FILTER (WHERE avg_low_price IS NOT NULL) AS avg_low_price
+FROM {_PRICES} f GROUP BY 1
+"""
+
+HOURLY_PRICE_BARS_SQL = f"""
+SELECT item_src_id, date_trunc('hour', ts) AS hour,
+  arg_min(avg_high_price, ts) FILTER (WHERE avg_high_price IS NOT NULL) AS open_high,
+  arg_max(avg_high_price, ts) FILTER (WHERE avg_high_price IS NOT NULL) AS close_high,
+  min(avg_high_price) AS min_high, max(avg_high_price) AS max_high,
+  CAST(sum(coalesce(high_price_volume, 0)) AS BIGINT) AS high_volume,
+  CAST(sum(coalesce(low_price_volume, 0)) AS BIGINT) AS low_volume,
+  count(*) AS n_windows
+FROM {_PRICES} f GROUP BY 1, 2
+"""
+
+DAILY_ITEM_SUMMARY_SQL = f"""
+SELECT item_src_id, CAST(ts AS DATE) AS day, count(*) AS n_windows,
+  CAST(sum(coalesce(high_price_volume, 0)) AS BIGINT) AS high_volume,
+  CAST(sum(coalesce(low_price_volume, 0)) AS BIGINT) AS low_volume,
+  sum(CAST(avg_high_price AS DOUBLE) * high_price_volume) FILTER (WHERE avg_high_price IS NOT NULL AND high_price_volume > 0)
+    / sum(CAST(high_price_volume AS DOUBLE)) FILTER (WHERE avg_high_price IS NOT NULL AND high_price_volume > 0)
+    AS vwap_high,
+  sum(CAST(avg_low_price AS DOUBLE) * low_price_volume) FILTER (WHERE avg_low_price IS NOT NULL AND low_price_volume > 0)
+    / sum(CAST(low_price_volume AS DOUBLE)) FILTER (WHERE avg_low_price IS NOT NULL AND low_price_volume > 0)
+    AS vwap_low
+FROM {_PRICES} f GROUP BY 1, 2
+"""
+
+TOP_MARGIN_ITEMS_SQL = f"""
+WITH latest AS (
+  SELECT item_src_id, arg_max(ts, ts) AS ts, arg_max(avg_high_price, ts) AS h, arg_max(avg_low_price, ts) AS l
+  FROM {_PRICES} f WHERE avg_high_price IS NOT NULL AND avg_low_price IS NOT NULL GROUP BY 1),
+lim AS (SELECT item_src_id, arg_max(ge_limit, item_surr_id) AS ge_limit FROM item_versions WHERE is_active GROUP BY 1),
+s AS (
+  SELECT latest.item_src_id, ts, CAST(h - l - least(floor(h * 200 / 10000), 5000000) AS BIGINT) AS margin, ge_limit
+  FROM latest JOIN lim USING (item_src_id) WHERE ge_limit IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY margin * ge_limit DESC, item_src_id) AS INTEGER) AS rank,
+       item_src_id, ts, margin, ge_limit, CAST(margin * ge_limit AS BIGINT) AS profit
+FROM s ORDER BY rank LIMIT 20
+"""
+
+MEMBER_SPLIT_SUMMARY_SQL = f"""
+SELECT CAST(f.ts AS DATE) AS day, CASE WHEN f.item_surr_id <> -1 THEN d.is_member END AS is_member,
+  count(DISTINCT f.item_src_id) AS n_items,
+  CAST(sum(coalesce(f.high_price_volume, 0)) AS BIGINT) AS high_volume,
+  CAST(sum(coalesce(f.low_price_volume, 0)) AS BIGINT) AS low_volume
+FROM {_PRICES} f LEFT JOIN item_versions d ON d.item_surr_id = f.item_surr_id
+GROUP BY 1, 2
+"""
+
+PRICE_VOLATILITY_SQL = f"""
+WITH m AS (
+  SELECT item_src_id, ts, CAST(ts AS DATE) AS day, (avg_high_price + avg_low_price) / 2.0 AS mid
+  FROM {_PRICES} f WHERE avg_high_price IS NOT NULL AND avg_low_price IS NOT NULL),
+r AS (SELECT *, ln(mid / lag(mid) OVER (PARTITION BY item_src_id, day ORDER BY ts)) AS ret FROM m)
+SELECT item_src_id, day, count(ret) AS n_returns,
+  CASE WHEN count(ret) >= 2 THEN stddev_samp(ret) END AS volatility
+FROM r GROUP BY 1, 2
+"""
+
+VOLUME_TOP_ITEMS_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, item_src_id, volume FROM (
+  SELECT day, item_src_id, volume, row_number() OVER (PARTITION BY day ORDER BY volume DESC, item_src_id) AS rank
+  FROM (SELECT CAST(ts AS DATE) AS day, item_src_id,
+               CAST(sum(coalesce(high_price_volume, 0) + coalesce(low_price_volume, 0)) AS BIGINT) AS volume
+        FROM {_PRICES} f GROUP BY 1, 2)
+) WHERE rank <= 25
+"""
+
+PRICE_CHANGE_RANKING_SQL = f"""
+WITH p AS (SELECT * FROM {_PRICES} f WHERE avg_high_price IS NOT NULL),
+a AS (
+  SELECT item_src_id,
+    arg_max(avg_high_price, ts) FILTER (WHERE ts <= TIMESTAMP '2026-03-09 00:00:00') AS price_now,
+    arg_max(avg_high_price, ts) FILTER (WHERE ts <= TIMESTAMP '2026-03-08 00:00:00') AS price_then
+  FROM p GROUP BY 1),
+s AS (SELECT *, 100.0 * (price_now - price_then) / price_then AS pct_change FROM a
+      WHERE price_now IS NOT NULL AND price_then IS NOT NULL AND price_then <> 0)
+SELECT * FROM (
+  SELECT 'up' AS direction, CAST(row_number() OVER (ORDER BY pct_change DESC, item_src_id) AS INTEGER) AS rank,
+         item_src_id, price_then, price_now, pct_change FROM s)
+WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'down' AS direction, CAST(row_number() OVER (ORDER BY pct_change, item_src_id) AS INTEGER) AS rank,
+         item_src_id, price_then, price_now, pct_change FROM s)
+WHERE rank <= 10
+"""
+
+TRADING_SESSIONS_SQL = """
+WITH f AS (
+  SELECT item_src_id, ts, high_price_volume AS hv, low_price_volume AS lv FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_src_id, ts ORDER BY price_5m_id) AS rn FROM price_facts)
+  WHERE rn = 1),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR date_diff('second', lag(ts) OVER w, ts) > 900 THEN 1 ELSE 0 END
+       AS brk FROM f WINDOW w AS (PARTITION BY item_src_id ORDER BY ts)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY item_src_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT item_src_id, min(ts) AS session_start, max(ts) + INTERVAL 5 MINUTE AS session_end, count(*) AS windows,
+  CAST(sum(coalesce(hv, 0)) AS BIGINT) AS high_volume, CAST(sum(coalesce(lv, 0)) AS BIGINT) AS low_volume
+FROM s GROUP BY item_src_id, sid
+"""
+
+MART_PRICE_TREND_SQL = f"""
+WITH f AS (SELECT *, epoch(ts) AS sec FROM {_PRICES} x)
+SELECT item_src_id, ts,
+  avg_high_price - lag(avg_high_price) OVER (PARTITION BY item_src_id ORDER BY ts) AS high_change,
+  avg_low_price - lag(avg_low_price) OVER (PARTITION BY item_src_id ORDER BY ts) AS low_change,
+  sum(CASE WHEN avg_high_price IS NOT NULL AND high_price_volume > 0
+           THEN CAST(avg_high_price AS DOUBLE) * high_price_volume END) OVER w
+    / sum(CASE WHEN avg_high_price IS NOT NULL AND high_price_volume > 0 THEN CAST(high_price_volume AS DOUBLE) END) OVER w
+    AS high_vwap,
+  sum(CASE WHEN avg_low_price IS NOT NULL AND low_price_volume > 0
+           THEN CAST(avg_low_price AS DOUBLE) * low_price_volume END) OVER w
+    / sum(CASE WHEN avg_low_price IS NOT NULL AND low_price_volume > 0 THEN CAST(low_price_volume AS DOUBLE) END) OVER w
+    AS low_vwap
+FROM f
+WINDOW w AS (PARTITION BY item_src_id ORDER BY sec RANGE BETWEEN 3599 PRECEDING AND CURRENT ROW)
+"""
+
+PRICE_SPIKE_ALERTS_SQL = f"""
+WITH p AS (SELECT * FROM {_PRICES} f WHERE avg_high_price IS NOT NULL),
+w AS (SELECT *, list_sort(list(avg_high_price) OVER (PARTITION BY item_src_id ORDER BY ts
+                ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)) AS prev FROM p)
+SELECT price_5m_id, item_src_id, ts, avg_high_price, (prev[6] + prev[7]) / 2.0 AS trailing_median
+FROM w WHERE len(prev) = 12
+  AND (avg_high_price > 3 * (prev[6] + prev[7]) / 2.0 OR avg_high_price < (prev[6] + prev[7]) / 2.0 / 3)
+"""
+
+FACT_RETENTION_SQL = """
+SELECT * FROM price_facts WHERE CAST(ts AS DATE) >= DATE '2026-03-07'
+"""
+
+FACT_COMPACTION_SQL = """
+SELECT * FROM price_facts
+"""

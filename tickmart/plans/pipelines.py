@@ -22,6 +22,7 @@ from tickmart.operators import dimension as D
 from tickmart.operators import facts as FA
 from tickmart.sinks import FactTable, SnapshotTable, exists, quarantine
 from tickmart.sources import payloads as P
+from tickmart.session import cut
 
 M = schemas.MEASURES
 
@@ -45,7 +46,7 @@ def ingest_catalog(payloads: DataFrame, location: str) -> DataFrame:
     changes nothing. Returns the stored item rows.
     """
     spark = payloads.sparkSession
-    parsed = P.parse_catalog(payloads).checkpoint()
+    parsed = P.parse_catalog(payloads).transform(cut)
     quarantine(spark, f"{location}/quarantine", P.quarantine_catalog(parsed))
     items = P.catalog_entries(parsed)
     path = f"{location}/items"
@@ -59,7 +60,7 @@ def ingest_catalog(payloads: DataFrame, location: str) -> DataFrame:
 def ingest_prices(payloads: DataFrame, location: str) -> DataFrame:
     """Parse price payloads, quarantine bad ones with their reason, store rows once."""
     spark = payloads.sparkSession
-    parsed = P.parse_prices(payloads).checkpoint()
+    parsed = P.parse_prices(payloads).transform(cut)
     quarantine(spark, f"{location}/quarantine", P.quarantine_prices(parsed))
     rows = P.price_entries(parsed)
     path = f"{location}/prices"
@@ -148,12 +149,12 @@ def mart_load(mart: Mart, catalog_payloads: DataFrame, landing: DataFrame) -> Da
     if run_ts is None:
         return spark.createDataFrame([], schemas.PRICE_FACTS)
     t = ntz(run_ts)
-    merged = D.scd2_merge(dim, items, t).checkpoint()
+    merged = D.scd2_merge(dim, items, t).transform(cut)
     last = landing.where(F.col("loaded_at") <= t).select(F.max("loaded_at")).scalar()
     run = FA.fact_filter_keys(landing.where(F.col("loaded_at") == last))
     stored = mart.facts.read()
     base_id = mart.facts.max_id()
-    new = FA.load_runs(run.select(t.alias("run_ts"), "item_id", "ts", *M), merged, stored).checkpoint()
+    new = FA.load_runs(run.select(t.alias("run_ts"), "item_id", "ts", *M), merged, stored).transform(cut)
 
     reopened_twice = C.check_one_active_version(merged).join(
         merged.where(F.col("is_active") & (F.col("start_dt") == t)).select("item_src_id"), "item_src_id", "left_semi"
@@ -181,8 +182,8 @@ def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame)
     """
     spark = mart.spark
     loc = mart.location
-    parsed_prices = P.parse_prices(price_payloads).checkpoint()
-    parsed_catalog = P.parse_catalog(catalog_payloads).checkpoint()
+    parsed_prices = P.parse_prices(price_payloads).transform(cut)
+    parsed_catalog = P.parse_catalog(catalog_payloads).transform(cut)
     quarantine(spark, f"{loc}/quarantine_prices", P.quarantine_prices(parsed_prices))
     quarantine(spark, f"{loc}/quarantine_catalog", P.quarantine_catalog(parsed_catalog))
 
@@ -201,11 +202,11 @@ def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame)
     SnapshotTable(spark, f"{loc}/stg_prices", schemas.STG_PRICES_SCHEMA).reload_if_rows(
         fetch.select(*schemas.STG_PRICES_SCHEMA.fieldNames())
     )
-    merged = D.scd2_merge(dim, items, t).checkpoint()
+    merged = D.scd2_merge(dim, items, t).transform(cut)
     stored = mart.facts.read()
     base_id = mart.facts.max_id()
     rows = fetch.select(t.alias("run_ts"), "item_id", "ts", *M)
-    new = FA.load_runs(rows, merged, stored).checkpoint()
+    new = FA.load_runs(rows, merged, stored).transform(cut)
     C.assert_clean(
         oversize_volume=C.check_int_range(fetch),
         dim_key=C.repeated_keys(merged, "dim_pk", ["item_surr_id"]),
@@ -221,7 +222,7 @@ def fact_load_store(mart: Mart, landing: DataFrame) -> DataFrame:
     """Load every landed run against the current dimension and append; returns new facts."""
     stored = mart.facts.read()
     base_id = mart.facts.max_id()
-    new = FA.fact_load(landing, mart.dim(), stored).checkpoint()
+    new = FA.fact_load(landing, mart.dim(), stored).transform(cut)
     mart.facts.append_new(new)
     return mart.facts.read().where(F.col("price_5m_id") > base_id)
 
@@ -257,7 +258,7 @@ def mart_backfill(mart: Mart, catalog_payloads: DataFrame, landing: DataFrame) -
         dim0 = mart.dim()
         obs, judged = D.accepted_observations(catalog_payloads, dim0)
         merged, activity = D.replay_with_activity(dim0, obs)
-        merged = merged.checkpoint()
+        merged = merged.transform(cut)
         C.assert_clean(
             dim_key=C.repeated_keys(merged, "dim_pk", ["item_surr_id"]),
             dim_nulls=C.nonzero_nulls(C.null_counts(merged, "dim", C.DIM_REQUIRED)),
@@ -283,7 +284,7 @@ def mart_backfill(mart: Mart, catalog_payloads: DataFrame, landing: DataFrame) -
     rows = landing.select(F.col("loaded_at").alias("run_ts"), "item_id", "ts", *M)
     resolved = FA.resolve_new_facts(FA.fact_filter_keys(rows), before)
     keyed = D.surrogate_at(resolved, activity, "run_ts")
-    new = FA.to_fact_rows(FA.number_facts(keyed, before)).checkpoint()
+    new = FA.to_fact_rows(FA.number_facts(keyed, before)).transform(cut)
     mart.facts.append_new(new)
     prev = progress.read()
     progress.write(spark.createDataFrame([("facts", horizon, base_id)], PROGRESS_SCHEMA).unionByName(prev))

@@ -261,3 +261,27 @@ def quarantine_prices(parsed: DataFrame) -> DataFrame:
 
 def is_ok(reason: Column) -> Column:
     return reason == "ok"
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of the same results over the landed tables, for tests.
+
+CATALOG_RUN_VALIDATION_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (batch_id) batch_id, body, loaded_at,
+    json_valid(body) AND json_type(body) = 'ARRAY'
+      AND coalesce(list_bool_and(list_transform(CAST(json_extract(body, '$[*]') AS JSON[]),
+                                                lambda x: json_type(x) = 'OBJECT')), true) AS ok
+  FROM catalog_payloads),
+e AS (
+  SELECT loaded_at, unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS el FROM p WHERE ok),
+ids AS (SELECT loaded_at, TRY_CAST(json_extract(el, '$.id') AS BIGINT) AS id FROM e),
+rep AS (SELECT DISTINCT loaded_at FROM ids WHERE id IS NOT NULL GROUP BY loaded_at, id HAVING count(*) > 1),
+runs AS (SELECT loaded_at, count(*) AS n_payloads, bool_or(NOT ok) AS bad FROM p GROUP BY 1),
+ent AS (SELECT loaded_at, count(*) AS n_entries, bool_or(id IS NULL) AS null_id FROM ids GROUP BY 1)
+SELECT runs.loaded_at, n_payloads, coalesce(n_entries, 0) AS n_entries,
+  CASE WHEN bad THEN 'bad_payload' WHEN coalesce(null_id, false) THEN 'null_id'
+       WHEN rep.loaded_at IS NOT NULL THEN 'repeated_id' WHEN coalesce(n_entries, 0) = 0 THEN 'empty'
+       ELSE 'ok' END AS status
+FROM runs LEFT JOIN ent USING (loaded_at) LEFT JOIN rep USING (loaded_at)
+"""
