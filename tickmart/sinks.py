@@ -135,6 +135,26 @@ class AppendTable:
             .parquet(self.root)
         )
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` committed its output (its partition exists)."""
+        return exists(self.spark, f"{self.root}/batch_id_={batch_id}")
+
+    def append_batch(self, df: DataFrame, batch_id: int) -> bool:
+        """Append batch ``batch_id`` once; a replayed batch finds it committed and skips.
+
+        Append mode may read the table in the same plan, so no lineage cut is
+        needed. Returns False when the batch was already committed.
+        """
+        if self.has_batch(batch_id):
+            return False
+        (
+            df.withColumn("batch_id_", F.lit(batch_id).cast("bigint"))
+            .write.mode("append")
+            .partitionBy("batch_id_")
+            .parquet(self.root)
+        )
+        return True
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         """All rows, or only those written by batches before ``before_batch``."""
         full = StructType(self.schema.fields + [StructField("batch_id_", LongType())])

@@ -78,7 +78,8 @@ def catalog_entries(parsed: DataFrame) -> DataFrame:
     """Explode valid catalog payloads to staging-shaped rows."""
     return (
         parsed.where("valid")
-        .select("batch_id", "loaded_at", F.explode("elements").alias("e"))
+        .select("batch_id", "loaded_at", F.explode_outer("elements").alias("e"))
+        .where(F.col("e").isNotNull())
         .select(
             "batch_id",
             F.col("e.id").alias("item_id"),
@@ -178,11 +179,15 @@ def parse_prices(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
             e["value"].alias("raw"),
         ),
     )
+    # Pair each element with its successor (arrays_zip against the array shifted
+    # by one) instead of indexing the sorted array inside a lambda, which would
+    # re-sort it for every element once Catalyst inlines the projection.
     step = step.withColumn("_sorted", F.when(F.col("reason") == "ok", F.array_sort(numbered)))
-    last = F.filter(
-        "_sorted",
-        lambda x, i: (i + 1 == F.size("_sorted"))
-        | (F.col("_sorted")[i + 1]["item_id"] != x["item_id"]),
+    srt = F.col("_sorted")
+    pairs = F.arrays_zip(srt.alias("cur"), F.slice(srt, 2, F.greatest(F.size(srt), F.lit(1))).alias("nxt"))
+    last = F.transform(
+        F.filter(pairs, lambda e: e["nxt"].isNull() | (e["nxt"]["item_id"] != e["cur"]["item_id"])),
+        lambda e: e["cur"],
     )
     entries = F.transform(
         last,
@@ -202,7 +207,10 @@ def price_entries(parsed: DataFrame) -> DataFrame:
     """Explode ``ok`` price payloads to one typed row per item entry."""
     return (
         parsed.where(F.col("reason") == "ok")
-        .select("batch_id", "ts", "loaded_at", F.explode("entries").alias("e"))
+        # explode_outer: a plain explode makes Catalyst infer a size filter that
+        # it pushes below the parse, evaluating every JSON expression twice
+        .select("batch_id", "ts", "loaded_at", F.explode_outer("entries").alias("e"))
+        .where(F.col("e").isNotNull())
         .select(
             "batch_id",
             F.col("e.item_id").alias("item_id"),
