@@ -55,8 +55,9 @@ def parse_catalog(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     is valid.
     """
     p = distinct_payloads(payloads) if dedupe else payloads
-    raw = F.from_json("body", "array<string>")
-    elements = F.transform(raw, lambda x: F.from_json(x, CATALOG_ELEMENT))
+    # One typed parse: a non-object element (number, string, nested array)
+    # fails the whole array, which is what makes such a body invalid.
+    elements = F.from_json("body", f"array<{CATALOG_ELEMENT}>")
     parsed = p.select(
         "batch_id", "loaded_at", "body",
         F.json_array_length("body").alias("_len"),
