@@ -15,8 +15,12 @@ from tickmart.operators import checks as C
 from tickmart.operators import dimension as D
 from tickmart.operators import facts as FA
 from tickmart.operators import keys as K
+from tickmart.plans import approx as AP
 from tickmart.plans import feed as FD
 from tickmart.plans import marts as MA
+from tickmart.plans import models as MO
+from tickmart.plans import pipelines as PL
+from tickmart.session import new_work_dir
 from tickmart.sources import payloads as P
 from tickmart.sources.tables import Tables
 
@@ -286,9 +290,6 @@ def item_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 # These copy nothing back into ``base_dir``: each run works in a fresh folder
 # under ``spark.checkpoint.dir`` and returns what it stored.
 
-from tickmart.plans import pipelines as PL  # noqa: E402
-from tickmart.session import new_work_dir  # noqa: E402
-
 
 def _mart(spark: SparkSession, base_dir: str, name: str, facts: bool = True) -> tuple[PL.Mart, Tables]:
     t = _t(spark, base_dir)
@@ -360,9 +361,6 @@ def fact_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate and models
 
-from tickmart.plans import approx as AP  # noqa: E402
-from tickmart.plans import models as MO  # noqa: E402
-
 
 def approx_spread_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return AP.approx_spread_quantiles(_t(spark, base_dir).price_facts)

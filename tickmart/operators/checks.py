@@ -125,7 +125,7 @@ def nonzero_nulls(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("n_rows") > 0)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Independent statements of the same results over the stored tables, for tests.
 
 CHECK_NOT_NULL_SQL = """

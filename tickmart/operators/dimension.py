@@ -480,7 +480,7 @@ def catalog_snapshot_diff(payloads: DataFrame) -> DataFrame:
     return both.select("loaded_at", "item_id", change.alias("change")).where(F.col("change").isNotNull())
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Independent statements of the same results over the stored tables, for tests.
 
 DIM_CURRENT_SQL = """

@@ -265,7 +265,7 @@ def run_time(value) -> Column:
     return ntz(value)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Independent statements of the same results over the stored tables, for tests.
 
 FACT_FILTER_KEYS_SQL = """

@@ -85,7 +85,7 @@ def fact_reconcile_landing(landing: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Independent statements of the same results over the stored tables, for tests.
 
 LANDING_CORRECTIONS_SQL = """

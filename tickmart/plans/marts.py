@@ -348,7 +348,7 @@ def item_name_collisions(dim: DataFrame) -> DataFrame:
     ).where(F.col("n_items") >= 2)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Independent statements of the same results over the stored tables, for tests.
 
 _PRICES = "(SELECT * FROM price_facts WHERE source_system = 'stg_market' AND source_entity = 'stg_5m_prices')"

@@ -11,6 +11,7 @@ grown would be recomputed against the new contents.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -308,7 +309,6 @@ def fact_retention(mart: Mart, as_of="2026-03-10 00:00:00", keep_days: int = 3)
 
 def fact_compaction(mart: Mart, files_per_day: int = 1) -> DataFrame:
     """Rewrite the fact table into few files per date and switch readers over at once."""
-    import uuid
 
     mart.facts.compact(f"{mart.location}/fact_prices_compacted-{uuid.uuid4().hex[:8]}", files_per_day)
     return mart.facts.read()

@@ -272,7 +272,7 @@ def is_ok(reason: Column) -> Column:
     return reason == "ok"
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Independent statements of the same results over the landed tables, for tests.
 
 CATALOG_RUN_VALIDATION_SQL = """
