@@ -309,6 +309,5 @@ def fact_retention(mart: Mart, as_of="2026-03-10 00:00:00", keep_days: int = 3)
 
 def fact_compaction(mart: Mart, files_per_day: int = 1) -> DataFrame:
     """Rewrite the fact table into few files per date and switch readers over at once."""
-
     mart.facts.compact(f"{mart.location}/fact_prices_compacted-{uuid.uuid4().hex[:8]}", files_per_day)
     return mart.facts.read()
