@@ -245,27 +245,37 @@ def price_spike_alerts(facts: DataFrame, n: int = 12, factor: float = 3.0) -> Da
 
 
 def price_forward_fill(facts: DataFrame, step_seconds: int = 300) -> DataFrame:
-    """A gap-free series per item, carrying each side's last known price forward."""
-    rows = price_rows(facts).select("item_src_id", "ts", "avg_high_price", "avg_low_price")
+    """A gap-free series per item, carrying each side's last known price forward.
+
+    Grid rows are unioned with the stored rows and one window per item, ordered
+    by time with the grid row last at its time, carries the last non-NULL price
+    of each side. Stored rows sharing a window are ordered so the first inserted
+    one (smallest ``price_5m_id``) counts as the latest, as in first-write-wins.
+    """
+    rows = price_rows(facts).select(
+        "item_src_id", "ts", "avg_high_price", "avg_low_price", "price_5m_id", F.lit(0).alias("_grid")
+    )
     bounds = rows.groupBy("item_src_id").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     grid = bounds.select(
         "item_src_id",
         F.explode(F.sequence("_lo", "_hi", F.make_dt_interval(secs=F.lit(step_seconds)))).alias("ts"),
-    ).withColumn("_grid", F.lit(True))
-    stored = rows.withColumn("_stored", F.lit(True))
-    both = grid.join(stored, ["item_src_id", "ts"], "full")
-    w = Window.partitionBy("item_src_id").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    filled = both.select(
-        "item_src_id", "ts", "_grid", "_stored",
-        F.last("avg_high_price", ignorenulls=True).over(w).alias("avg_high_price"),
-        F.last("avg_low_price", ignorenulls=True).over(w).alias("avg_low_price"),
+        F.lit(None).cast("bigint").alias("avg_high_price"),
+        F.lit(None).cast("bigint").alias("avg_low_price"),
+        F.lit(None).cast("bigint").alias("price_5m_id"),
+        F.lit(1).alias("_grid"),
+    )
+    w = Window.partitionBy("item_src_id").orderBy("ts", "_grid", F.col("price_5m_id").desc())
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    filled = rows.unionByName(grid).select(
+        "item_src_id", "ts", "_grid",
+        F.last("avg_high_price", ignorenulls=True).over(run).alias("avg_high_price"),
+        F.last("avg_low_price", ignorenulls=True).over(run).alias("avg_low_price"),
+        # the grid row sorts last at its time, so a stored row at that time is its predecessor
+        F.coalesce(F.lag("ts").over(w) != F.col("ts"), F.lit(True)).alias("is_filled"),
+    )
+    return filled.where(F.col("_grid") == 1).select(
+        "item_src_id", "ts", "avg_high_price", "avg_low_price", "is_filled"
     )
-    # one output row per grid time; several stored rows at one time carry the same fill
-    return filled.where(F.col("_grid")).groupBy("item_src_id", "ts").agg(
-        F.last("avg_high_price").alias("avg_high_price"),
-        F.last("avg_low_price").alias("avg_low_price"),
-        F.max(F.col("_stored").isNotNull()).alias("_has"),
-    ).select("item_src_id", "ts", "avg_high_price", "avg_low_price", (~F.col("_has")).alias("is_filled"))
 
 
 def price_change_ranking(facts: DataFrame, at="2026-03-09 00:00:00", k: int = 10) -> DataFrame:
