@@ -2,9 +2,9 @@
 
 All marts read the loader's own lineage pair unless stated, and group by the
 real item id (``item_src_id``), since facts on the unknown member keep it.
-Windows that order an item's history are partitioned by item or by item and
-day; the fact grain (one row per item and five-minute window) bounds such a
-partition to 288 rows per item-day.
+Windows that order an item's history are partitioned by item and day slice
+(see :mod:`tickmart.operators.series`), so a heavily traded item spreads over
+as many tasks as it has days instead of landing in one.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tickmart import schemas
 from tickmart.functions.columns import ntz, ntz_seconds
 from tickmart.operators.dimension import dim_current
+from tickmart.operators import series as S
 from tickmart.operators.facts import price_rows
 
 DEFAULT_TAX_BPS = 200
@@ -185,15 +186,20 @@ def latest_price(facts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- trends
 
 
-def mart_price_trend(facts: DataFrame, lookback: int = 3600) -> DataFrame:
+def mart_price_trend(facts: DataFrame, lookback: int = 3600, slice_seconds: int = S.DAY_SECONDS) -> DataFrame:
     """Change since the previous stored window and trailing VWAP of each side.
 
     The VWAP frame is ``(ts - lookback, ts]`` on event time, so missing windows
-    shrink it instead of stretching it.
+    shrink it instead of stretching it. Windows run per item and day slice with
+    the previous slice's last ``lookback`` seconds as context; the previous
+    stored row of a slice's first row comes from the slices before it.
     """
-    rows = price_rows(facts).withColumn("_sec", ntz_seconds(F.col("ts")))
-    w = Window.partitionBy("item_src_id").orderBy("ts")
-    frame = Window.partitionBy("item_src_id").orderBy("_sec").rangeBetween(-(lookback - 1), 0)
+    rows = price_rows(facts).select(
+        "item_src_id", "ts", "avg_high_price", "avg_low_price", "high_price_volume", "low_price_volume"
+    )
+    tagged = S.with_halo(rows, "ts", slice_seconds, lookback).withColumn("_sec", ntz_seconds(F.col("ts")))
+    w = S.slice_window(["item_src_id"], "ts")
+    frame = S.slice_window(["item_src_id"], "_sec").rangeBetween(-(lookback - 1), 0)
 
     def vwap(price: str, volume: str) -> Column:
         ok = F.col(price).isNotNull() & (F.col(volume) > 0)
@@ -201,12 +207,27 @@ def mart_price_trend(facts: DataFrame, lookback: int = 3600) -> DataFrame:
         den = F.sum(F.when(ok, F.col(volume).cast("double"))).over(frame)
         return num / den
 
-    return rows.select(
-        "item_src_id", "ts",
-        (F.col("avg_high_price") - F.lag("avg_high_price").over(w)).alias("high_change"),
-        (F.col("avg_low_price") - F.lag("avg_low_price").over(w)).alias("low_change"),
+    computed = tagged.select(
+        "item_src_id", "ts", S.SLICE, S.CONTEXT, "avg_high_price", "avg_low_price",
+        F.lag("ts").over(w).alias("_prev_ts"),
+        F.lag("avg_high_price").over(w).alias("_prev_high"),
+        F.lag("avg_low_price").over(w).alias("_prev_low"),
         vwap("avg_high_price", "high_price_volume").alias("high_vwap"),
         vwap("avg_low_price", "low_price_volume").alias("low_vwap"),
+    ).where(~F.col(S.CONTEXT))
+    last = S.with_slice(rows, "ts", slice_seconds).groupBy("item_src_id", S.SLICE).agg(
+        F.max_by(F.struct("avg_high_price", "avg_low_price"), F.col("ts")).alias("_last")
+    )
+    carried = S.carry_forward(last, ["item_src_id"], ["_last"])
+    j = computed.join(carried, ["item_src_id", S.SLICE], "left")
+    first = F.col("_prev_ts").isNull()
+    prev_high = F.when(first, F.col("carried__last")["avg_high_price"]).otherwise(F.col("_prev_high"))
+    prev_low = F.when(first, F.col("carried__last")["avg_low_price"]).otherwise(F.col("_prev_low"))
+    return j.select(
+        "item_src_id", "ts",
+        (F.col("avg_high_price") - prev_high).alias("high_change"),
+        (F.col("avg_low_price") - prev_low).alias("low_change"),
+        "high_vwap", "low_vwap",
     )
 
 
@@ -244,12 +265,13 @@ def price_spike_alerts(facts: DataFrame, n: int = 12, factor: float = 3.0) -> Da
     )
 
 
-def price_forward_fill(facts: DataFrame, step_seconds: int = 300) -> DataFrame:
+def price_forward_fill(facts: DataFrame, step_seconds: int = 300, slice_seconds: int = S.DAY_SECONDS) -> DataFrame:
     """A gap-free series per item, carrying each side's last known price forward.
 
-    Grid rows are unioned with the stored rows and one window per item, ordered
-    by time with the grid row last at its time, carries the last non-NULL price
-    of each side. Stored rows sharing a window are ordered so the first inserted
+    Grid rows are unioned with the stored rows; a window per item and day
+    slice, ordered by time with the grid row last at its time, carries the last
+    non-NULL price of each side, and prices from earlier slices fill what is
+    still NULL. Stored rows sharing a window are ordered so the first inserted
     one (smallest ``price_5m_id``) counts as the latest, as in first-write-wins.
     """
     rows = price_rows(facts).select(
@@ -264,17 +286,31 @@ def price_forward_fill(facts: DataFrame, step_seconds: int = 300) -> DataFrame:
         F.lit(None).cast("bigint").alias("price_5m_id"),
         F.lit(1).alias("_grid"),
     )
-    w = Window.partitionBy("item_src_id").orderBy("ts", "_grid", F.col("price_5m_id").desc())
+    both = S.with_slice(rows, "ts", slice_seconds).unionByName(S.with_slice(grid, "ts", slice_seconds))
+    # per slice, each side's last non-NULL price in the same order the window uses; slices
+    # holding only grid rows get a row too, so what earlier slices carry reaches them
+    order = F.struct("ts", (-F.col("price_5m_id")).alias("_o"))
+    last = both.groupBy("item_src_id", S.SLICE).agg(
+        F.max(F.when(F.col("avg_high_price").isNotNull(), F.struct(order.alias("k"), "avg_high_price")))
+        ["avg_high_price"].alias("_h"),
+        F.max(F.when(F.col("avg_low_price").isNotNull(), F.struct(order.alias("k"), "avg_low_price")))
+        ["avg_low_price"].alias("_l"),
+    )
+    carried = S.carry_forward(last, ["item_src_id"], ["_h", "_l"])
+    w = S.slice_window(["item_src_id"], "ts", "_grid", F.col("price_5m_id").desc())
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    filled = rows.unionByName(grid).select(
-        "item_src_id", "ts", "_grid",
-        F.last("avg_high_price", ignorenulls=True).over(run).alias("avg_high_price"),
-        F.last("avg_low_price", ignorenulls=True).over(run).alias("avg_low_price"),
+    filled = both.select(
+        "item_src_id", "ts", "_grid", S.SLICE,
+        F.last("avg_high_price", ignorenulls=True).over(run).alias("_fh"),
+        F.last("avg_low_price", ignorenulls=True).over(run).alias("_fl"),
         # the grid row sorts last at its time, so a stored row at that time is its predecessor
         F.coalesce(F.lag("ts").over(w) != F.col("ts"), F.lit(True)).alias("is_filled"),
-    )
-    return filled.where(F.col("_grid") == 1).select(
-        "item_src_id", "ts", "avg_high_price", "avg_low_price", "is_filled"
+    ).where(F.col("_grid") == 1)
+    return filled.join(carried, ["item_src_id", S.SLICE], "left").select(
+        "item_src_id", "ts",
+        F.coalesce("_fh", "carried__h").alias("avg_high_price"),
+        F.coalesce("_fl", "carried__l").alias("avg_low_price"),
+        "is_filled",
     )
 
 
@@ -304,20 +340,36 @@ def price_change_ranking(facts: DataFrame, at="2026-03-09 00:00:00", k: int = 10
     return side("up", F.col("pct_change").desc()).unionByName(side("down", F.col("pct_change").asc()))
 
 
-def trading_sessions(facts: DataFrame, gap_seconds: int = 900, window_seconds: int = 300) -> DataFrame:
-    """Split each item's history into sessions separated by quiet gaps."""
-    rows = first_inserted(facts).select("item_src_id", "ts", "high_price_volume", "low_price_volume")
-    w = Window.partitionBy("item_src_id").orderBy("ts")
-    gap = F.timestamp_diff("SECOND", F.lag("ts").over(w), F.col("ts"))
-    starts = rows.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    sess = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return sess.groupBy("item_src_id", "_sid").agg(
-        F.min("ts").alias("session_start"),
+def trading_sessions(facts: DataFrame, gap_seconds: int = 900, window_seconds: int = 300,
+                     slice_seconds: int = S.DAY_SECONDS) -> DataFrame:
+    """Sessions of each item: runs of windows at most ``gap_seconds`` apart.
+
+    Each row's gap to the previous window is found within its day slice, or
+    from the last window of earlier slices; a session is named by its first
+    window, so a row before its slice's first session start belongs to the
+    latest start of earlier slices. The final aggregation combines map-side,
+    so a session spanning many days of a hot item is not one task's work.
+    """
+    rows = S.with_slice(
+        first_inserted(facts).select("item_src_id", "ts", "high_price_volume", "low_price_volume"),
+        "ts", slice_seconds,
+    )
+    keys = ["item_src_id", S.SLICE]
+    w = S.slice_window(["item_src_id"], "ts")
+    last_ts = S.carry_forward(rows.groupBy(*keys).agg(F.max("ts").alias("_t")), ["item_src_id"], ["_t"])
+    prev = F.coalesce(F.lag("ts").over(w), F.col("carried__t"))
+    gap = F.timestamp_diff("SECOND", prev, F.col("ts"))
+    starts = rows.join(last_ts, keys, "left").withColumn(
+        "_start", F.when(gap.isNull() | (gap > gap_seconds), F.col("ts"))
+    ).withColumn("_sess", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    last_start = S.carry_forward(starts.groupBy(*keys).agg(F.max("_start").alias("_s")), ["item_src_id"], ["_s"])
+    sess = starts.join(last_start, keys, "left").withColumn("_sess", F.coalesce("_sess", "carried__s"))
+    return sess.groupBy("item_src_id", F.col("_sess").alias("session_start")).agg(
         F.timestamp_add("SECOND", F.lit(window_seconds), F.max("ts")).alias("session_end"),
         F.count("*").alias("windows"),
         F.sum(_vol("high_price_volume")).alias("high_volume"),
         F.sum(_vol("low_price_volume")).alias("low_volume"),
-    ).drop("_sid")
+    )
 
 
 # ---------------------------------------------------------------- names
