@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickmart import schemas
 from tickmart.functions.columns import differs, ntz, open_end
 from tickmart.operators.keys import assign_sequential_ids, max_id_or_zero
+from tickmart.session import cut
 from tickmart.sources import payloads as P
 
 ITEM_COLS = ["item_id", *schemas.TRACKED]
@@ -169,6 +170,12 @@ def catalog_run_facts(payloads: DataFrame):
     return entries, runs
 
 
+def parsed_run_facts(payloads: DataFrame):
+    """:func:`catalog_run_facts` materialised once, so later plans do not parse the JSON again."""
+    entries, runs = catalog_run_facts(payloads)
+    return cut(entries), cut(runs)
+
+
 def repeats_match_active(entries: DataFrame, dim: DataFrame) -> DataFrame:
     """Runs whose repeated ids all equal their active version in ``dim``.
 
@@ -185,9 +192,13 @@ def repeats_match_active(entries: DataFrame, dim: DataFrame) -> DataFrame:
     return j.groupBy(F.col("s.run_ts").alias("run_ts")).agg((~F.bool_or(bad)).alias("repeats_ok"))
 
 
-def accepted_runs(payloads: DataFrame, dim: DataFrame) -> DataFrame:
-    """Catalog runs that may touch ``dim`` as it stands: ``(run_ts)``."""
-    entries, runs = catalog_run_facts(payloads)
+def accepted_runs(payloads: DataFrame, dim: DataFrame, facts=None) -> DataFrame:
+    """Catalog runs that may touch ``dim`` as it stands: ``(run_ts)``.
+
+    ``facts``: the ``(entries, runs)`` of :func:`catalog_run_facts`, when the
+    caller has already parsed ``payloads``.
+    """
+    entries, runs = facts if facts is not None else catalog_run_facts(payloads)
     checked = runs.join(repeats_match_active(entries, dim), "run_ts", "left")
     ok = F.col("static_ok") & (~F.col("has_repeats") | F.coalesce("repeats_ok", F.lit(False)))
     return checked.where(ok).select("run_ts")
@@ -199,16 +210,18 @@ def next_catalog_run(payloads: DataFrame, dim: DataFrame):
     Returns ``(items, run_ts)`` where ``run_ts`` is a scalar-subquery Column
     (NULL, and ``items`` empty, when no run is accepted).
     """
-    entries, _ = catalog_run_facts(payloads)
-    run_ts = accepted_runs(payloads, dim).select(F.min("run_ts")).scalar()
+    facts = parsed_run_facts(payloads)
+    entries = facts[0]
+    run_ts = accepted_runs(payloads, dim, facts).select(F.min("run_ts")).scalar()
     items = entries.where(F.col("run_ts") == run_ts).select(*ITEM_COLS, F.col("run_ts").alias("loaded_at"))
     return items, run_ts
 
 
 def latest_catalog_run_before(payloads: DataFrame, dim: DataFrame, until: Column):
     """Items and time of the latest accepted catalog run at or before ``until``."""
-    entries, _ = catalog_run_facts(payloads)
-    run_ts = accepted_runs(payloads, dim).where(F.col("run_ts") <= until).select(F.max("run_ts")).scalar()
+    facts = parsed_run_facts(payloads)
+    entries = facts[0]
+    run_ts = accepted_runs(payloads, dim, facts).where(F.col("run_ts") <= until).select(F.max("run_ts")).scalar()
     items = entries.where(F.col("run_ts") == run_ts).select(*ITEM_COLS, F.col("run_ts").alias("loaded_at"))
     return items, run_ts
 
@@ -324,7 +337,8 @@ def accepted_observations(payloads: DataFrame, dim: DataFrame, until: Column | N
     items concerned. Returns ``(observations, runs)`` with ``runs`` holding
     ``(run_ts, accepted, reason)``.
     """
-    entries, runs = catalog_run_facts(payloads)
+    # parse the payloads once: the verdicts, the replay and the callers all reuse them
+    entries, runs = parsed_run_facts(payloads)
     if until is not None:
         entries = entries.where(F.col("run_ts") <= until)
         runs = runs.where(F.col("run_ts") <= until)
