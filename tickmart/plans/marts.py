@@ -249,13 +249,38 @@ def price_volatility(facts: DataFrame) -> DataFrame:
     )
 
 
-def price_spike_alerts(facts: DataFrame, n: int = 12, factor: float = 3.0) -> DataFrame:
+def _last_n(arr: Column, n: int) -> Column:
+    """The last ``n`` elements of ``arr`` (all of it when shorter)."""
+    return F.when(F.size(arr) > n, F.slice(arr, F.size(arr) - n + 1, F.lit(n))).otherwise(arr)
+
+
+def price_spike_alerts(facts: DataFrame, n: int = 12, factor: float = 3.0,
+                       slice_seconds: int = S.DAY_SECONDS) -> DataFrame:
     """Instant-buy prices above ``factor`` times, or below 1/``factor`` of, the median
-    of the item's ``n`` previous prices."""
-    rows = price_rows(facts).where(F.col("avg_high_price").isNotNull())
-    w = Window.partitionBy("item_src_id").orderBy("ts").rowsBetween(-n, -1)
-    prev = F.array_sort(F.collect_list("avg_high_price").over(w))
-    r = rows.select("price_5m_id", "item_src_id", "ts", "avg_high_price", prev.alias("_p"))
+    of the item's ``n`` previous prices.
+
+    The previous prices of a row are its earlier rows in the same day slice plus
+    the last ``n`` prices of earlier slices, carried as one small array per item
+    and slice (at most ``n`` slices back are needed, each holding a price).
+    """
+    rows = S.with_slice(
+        price_rows(facts).where(F.col("avg_high_price").isNotNull())
+        .select("price_5m_id", "item_src_id", "ts", "avg_high_price"),
+        "ts", slice_seconds,
+    )
+    keys = ["item_src_id", S.SLICE]
+    newest_first = S.slice_window(["item_src_id"], F.col("ts").desc())
+    tail = rows.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= n).groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("ts", "avg_high_price"))), lambda e: e["avg_high_price"])
+        .alias("_tail")
+    )
+    earlier = Window.partitionBy("item_src_id").orderBy(S.SLICE).rowsBetween(-n, -1)
+    carried = tail.select(*keys, _last_n(F.flatten(F.collect_list("_tail").over(earlier)), n).alias("_carried"))
+    within = F.collect_list("avg_high_price").over(S.slice_window(["item_src_id"], "ts").rowsBetween(-n, -1))
+    prev = _last_n(F.concat(F.coalesce("_carried", F.array().cast("array<bigint>")), within), n)
+    r = rows.join(carried, keys, "left").select(
+        "price_5m_id", "item_src_id", "ts", "avg_high_price", F.array_sort(prev).alias("_p")
+    )
     lo, hi = (n - 1) // 2, n // 2
     med = (F.get("_p", lo).cast("double") + F.get("_p", hi).cast("double")) / 2.0
     r = r.where(F.size("_p") == n).withColumn("trailing_median", med)
