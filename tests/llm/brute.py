@@ -77,3 +77,66 @@ def archive(rows, min_bytes=1000):
         revisit = len(b) >= min_bytes and last[t or ""] != i
         out.append((i, len(b), hashlib.sha1(b).hexdigest(), "revisit" if revisit else "response", last[t or ""] if revisit else None))
     return out
+
+
+def personal_data(rows):
+    def luhn(d):
+        return sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(reversed(d))) % 10 == 0
+
+    def digits(v):
+        return re.sub("[^0-9]", "", v)
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    out = []
+    for i, t in rows:
+        spans = {k: [f"{k}:{m.start()}:{m.end()}" for m in re.finditer(p, t or "") if ok(m[0])] for k, (p, ok) in rules.items()}
+        out.append((i, *map(len, spans.values()), sha256(",".join(x for s in spans.values() for x in s))))
+    return out
+
+
+def near_copies(rows, words=3, percent=90):
+    sets = []
+    for _, t in rows:
+        w = [x for x in re.split(r"[\x20\x09-\x0D]+", lower(t or "")) if x]
+        sets.append({tuple(w[k:k + words]) for k in range(max(1, len(w) - words + 1))} if w else set())
+    holders = defaultdict(list)
+    for k, s in enumerate(sets):
+        for x in s:
+            holders[x].append(k)
+    group = list(range(len(rows)))
+    for k, s in enumerate(sets):
+        shared = defaultdict(int)
+        for x in s:
+            for j in holders[x]:
+                shared[j] += j > k
+        for j, n in shared.items():
+            if n * 100 >= percent * (len(s) + len(sets[j]) - n) and group[j] != group[k]:
+                old, new = group[j], group[k]
+                group = [new if g == old else g for g in group]
+    least = {}
+    for (i, _), g in zip(rows, group, strict=True):
+        least[g] = min(i, least.get(g, i))
+    return [(i, len(s), least[g]) for (i, _), s, g in zip(rows, sets, group, strict=True)]
+
+
+def remove_repeats(rows, size=400):
+    texts = [(t or "").encode() for _, t in rows]
+    seen = defaultdict(int)
+    for b in texts:
+        for k in range(len(b) - size + 1):
+            seen[hash(b[k:k + size])] += 1
+    out = []
+    for (i, _), b in zip(rows, texts, strict=True):
+        gone = bytearray(len(b))
+        for k in range(len(b) - size + 1):
+            if seen[hash(b[k:k + size])] > 1:
+                gone[k:k + size] = b"\x01" * size
+        spans = len(re.findall(b"\x01+", bytes(gone)))
+        kept = bytes(c for c, g in zip(b, gone, strict=True) if not g)
+        out.append((i, len(b), sum(gone), spans, sha256(kept)))
+    return out
