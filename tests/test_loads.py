@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import catalog_body, dim_rows, item, landing, payloads, ts
+from tests.builders import catalog_body, dim_rows, item, landing, payloads, price_body, ts
 from tickmart import schemas
 from tickmart.operators import checks as C
 from tickmart.plans import pipelines as PL
@@ -82,3 +82,14 @@ def test_mart_load_merges_then_loads_on_one_clock(spark):
     assert new[30].item_surr_id == active[30].item_surr_id
     assert {r.ta_insert_dt for r in new.values()} == {L3}
     assert PL.mart_load(mart, catalog, rows).count() == 0
+
+
+def test_full_run_refuses_an_oversize_fetch_and_leaves_the_mart_as_it_was(spark):
+    mart = fresh_mart(spark, "test-full-run")
+    before = mart.dim_table.versions()
+    catalog = payloads(spark, [(1, catalog_body([item(10, 100, name="Bronze bar", value=6)]), L1)])
+    prices = payloads(spark, [(2, price_body(W1, {10: {"highPriceVolume": BIG, "lowPriceVolume": 1}}), L1)])
+    assert PL.full_run(mart, catalog, prices).count() == 0
+    assert mart.dim_table.versions() == before and mart.facts.read().count() == 0
+    fitting = payloads(spark, [(2, price_body(W1, {10: {"highPriceVolume": 5, "lowPriceVolume": 1}}), L1)])
+    assert PL.full_run(mart, catalog, fitting).count() == 1

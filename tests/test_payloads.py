@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.builders import catalog_body, item, payloads, price_body, ts
 from tickmart.sources import payloads as P
 
@@ -108,3 +110,19 @@ def test_load_row_counts_report_zero_for_empty_loads(spark):
     prc = payloads(spark, [(3, price_body(W0, {1: {}, 2: {}}), T0), (4, '{"error":1}', t1)])
     got = {(r.table_name, r.loaded_at): r.n_rows for r in P.load_row_counts(cat, prc).collect()}
     assert got == {("stg_items", t1): 2, ("stg_items", T0): 0, ("stg_prices", T0): 2, ("stg_prices", t1): 0}
+
+
+@pytest.mark.parametrize("after", [" junk", "]", ",[]", '{"id":2}', "}"])
+def test_text_after_the_document_makes_a_delivery_invalid(spark, after):
+    catalog = payloads(spark, [(1, catalog_body([item(1)]) + after, T0)])
+    assert P.catalog_flatten(catalog).count() == 0
+    assert P.catalog_run_validation(catalog).first()["status"] == "bad_payload"
+    prices = payloads(spark, [(1, price_body(W0, {1: {}}) + after, T0)])
+    assert P.price_snapshot_flatten(prices).count() == 0
+    assert P.price_payload_validation(prices).first()["reason"] == "not_object"
+
+
+def test_quoted_price_data_is_no_object(spark):
+    body = '{"data":"{\\"1\\":{}}","timestamp":1773619200}'
+    got = P.price_payload_validation(payloads(spark, [(1, body, T0), (2, body.replace('"{\\"1\\":{}}"', '{"1":{}}'), T0)]))
+    assert {r["batch_id"]: r["reason"] for r in got.collect()} == {1: "no_data", 2: "ok"}

@@ -121,20 +121,24 @@ def _assign(df: DataFrame, centers: list[tuple[float, float, float]]) -> DataFra
                                             F.sqrt(F.col("_b.d")).alias("dist"))
 
 
-def item_price_clusters(facts: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def item_price_clusters(facts: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """k-means of items on standardised features, iterated to a fixed point.
 
     Spark ML's k-means|| gives the start; Lloyd rounds then run until no item
     changes cluster, so every centroid is the mean of its members and no item
-    is nearer another centroid. Only the k centroids travel to the driver.
+    is nearer another centroid. Every round lowers the distances' sum, so they end.
+    With fewer distinct points than ``k`` each gets a cluster. Only the k centroids
+    travel to the driver.
     """
     feats = item_features(facts).transform(cut)
     distinct = feats.select("f1", "f2", "f3").distinct().count()
-    k = max(1, min(k, distinct))
+    if distinct <= 1:  # one cluster at the only point, or none
+        return _assign(feats, [tuple(r) for r in feats.select("f1", "f2", "f3").limit(1).collect()] or [(0.0, 0.0, 0.0)])
+    k = min(k, distinct)
     vec = VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
     centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(feats, centers).transform(cut)
         means = {r["cluster"]: (r["a"], r["b"], r["c"]) for r in assigned.groupBy("cluster").agg(
             F.avg("f1").alias("a"), F.avg("f2").alias("b"), F.avg("f3").alias("c")).collect()}

@@ -179,7 +179,8 @@ def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame)
 
     The fetch is the earliest with any valid entry; the catalog run is the latest
     accepted one not after it; both land at the fetch's time. Invalid payloads go
-    to quarantine. Returns the facts appended.
+    to quarantine. A fetch with a volume that does not fit the fact table is refused
+    whole: the mart stays as it was. Returns the facts appended.
     """
     spark = mart.spark
     loc = mart.location
@@ -194,6 +195,8 @@ def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame)
         return spark.createDataFrame([], schemas.PRICE_FACTS)
     t = ntz(run_ts)
     fetch = entries.where(F.col("loaded_at") == t)
+    if not C.check_int_range(fetch).isEmpty():
+        return spark.createDataFrame([], schemas.PRICE_FACTS)
 
     dim = mart.dim()
     items, _ = D.latest_catalog_run_before(catalog_payloads, dim, t)
@@ -209,7 +212,6 @@ def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame)
     rows = fetch.select(t.alias("run_ts"), "item_id", "ts", *M)
     new = FA.load_runs(rows, merged, stored).transform(cut)
     C.assert_clean(
-        oversize_volume=C.check_int_range(fetch),
         dim_key=C.repeated_keys(merged, "dim_pk", ["item_surr_id"]),
         fact_key=C.repeated_keys(new, "fact_nk", C.FACT_NATURAL_KEY),
         fact_reference=C.check_foreign_key(new, merged),

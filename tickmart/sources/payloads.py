@@ -25,8 +25,8 @@ PRICE_ENTRY = (
     "struct<avgHighPrice:bigint,avgLowPrice:bigint,"
     "highPriceVolume:bigint,lowPriceVolume:bigint>"
 )
-# The envelope read as raw JSON text, so shape can be checked before typing.
-PRICE_ENVELOPE_RAW = "struct<data:string,timestamp:string>"
+# The envelope with its entries as raw JSON text; text in quotes is not an object.
+PRICE_ENVELOPE = "struct<data:map<string,string>>"
 # The timestamp read as a JSON integer only (quoted or fractional numbers fail).
 PRICE_TIMESTAMP = "struct<timestamp:bigint>"
 
@@ -43,6 +43,15 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.select("batch_id", "body", "loaded_at").dropDuplicates(["batch_id"])
 
 
+def is_one_document(body: Column) -> Column:
+    """Whether ``body`` is one JSON value and nothing else.
+
+    The JSON functions stop at the end of the first value, so text after it is only
+    seen when the body is read as one element of an array with another behind it.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+
+
 # ---------------------------------------------------------------- catalog
 
 
@@ -60,7 +69,7 @@ def parse_catalog(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     elements = F.from_json("body", f"array<{CATALOG_ELEMENT}>")
     parsed = p.select(
         "batch_id", "loaded_at", "body",
-        F.json_array_length("body").alias("_len"),
+        F.when(is_one_document(F.col("body")), F.json_array_length("body")).alias("_len"),
         elements.alias("_elements"),
     )
     valid = (
@@ -149,11 +158,10 @@ def parse_prices(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     as UTC wall-clock time. Both are NULL unless the payload is ``ok``.
     """
     p = distinct_payloads(payloads) if dedupe else payloads
-    env = F.from_json("body", PRICE_ENVELOPE_RAW)
     step = p.select(
         "batch_id", "loaded_at", "body",
-        F.json_object_keys("body").isNotNull().alias("_is_object"),
-        F.from_json(env["data"], "map<string,string>").alias("_data"),
+        (F.json_object_keys("body").isNotNull() & is_one_document(F.col("body"))).alias("_is_object"),
+        F.from_json("body", PRICE_ENVELOPE)["data"].alias("_data"),
         F.from_json("body", PRICE_TIMESTAMP)["timestamp"].alias("_epoch"),
     )
     keys_ok = F.forall(
