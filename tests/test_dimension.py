@@ -100,6 +100,21 @@ def test_replay_equals_run_by_run_merges(spark):
     )
 
 
+def test_replay_equals_merges_where_an_item_has_two_active_versions(spark):
+    seed = seed_dim(spark)
+    twin = seed.where("item_src_id = 30").withColumn("item_surr_id", F.lit(9).cast("bigint")).withColumn("value", F.lit(8).cast("bigint"))
+    base = seed.unionByName(twin)
+    for value in (7, 8, 9):  # equal to the first, to the second, to neither
+        runs = [(R1, [(30, "Steel bar", False, 50, value)]), (R2, [(30, "Steel bar", False, 50, 11)])]
+        obs = spark.createDataFrame(
+            [(r, *row) for r, rows in runs for row in rows],
+            "run_ts timestamp_ntz, item_id bigint, item_name string, is_member boolean, ge_limit int, value bigint",
+        )
+        got, want = D.replay_catalog_runs(base, obs), sequential(spark, base, runs)
+        cols = schemas.DIM_COLUMNS
+        assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
 def test_seed_unknown_is_idempotent(spark):
     empty = D.empty_dim(spark)
     once = D.dim_seed_unknown(empty).cache()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import catalog_body, dim_rows, item, landing, payloads, price_body, ts
 from tickmart import schemas
 from tickmart.operators import checks as C
+from tickmart.operators import dimension as D
 from tickmart.plans import pipelines as PL
 from tickmart.session import new_work_dir
 
@@ -93,3 +94,86 @@ def test_full_run_refuses_an_oversize_fetch_and_leaves_the_mart_as_it_was(spark)
     assert mart.dim_table.versions() == before and mart.facts.read().count() == 0
     fitting = payloads(spark, [(2, price_body(W1, {10: {"highPriceVolume": 5, "lowPriceVolume": 1}}), L1)])
     assert PL.full_run(mart, catalog, fitting).count() == 1
+
+
+def test_kept_mart_takes_each_catalog_run_once_whichever_job_merges_it(spark):
+    runs = [(L1, 6), (L2, 7), (L3, 8), (ts("2026-03-16 00:13:40"), 9)]
+    catalog = [(k, catalog_body([item(10, 100, name="Bronze bar", value=v)]), at) for k, (at, v) in enumerate(runs)]
+    prices = [(k, 10, 5, 4, 1, 1, at.replace(second=0), at) for k, (at, _) in enumerate(runs)]
+    mart = fresh_mart(spark, "test-kept-mart")
+    assert PL.mart_load(mart, payloads(spark, catalog[:2]), landing(spark, prices[:2])).count() == 1
+    assert mart.merged_until() == L1
+    assert PL.mart_load(mart, payloads(spark, catalog[:2]), landing(spark, prices[:2])).count() == 1
+    assert mart.merged_until() == L2
+    assert PL.mart_backfill(mart, payloads(spark, catalog[:3]), landing(spark, prices[:3])).count() == 1
+    assert PL.mart_backfill(mart, payloads(spark, catalog[:3]), landing(spark, prices[:3])).count() == 0
+    assert PL.mart_load(mart, payloads(spark, catalog), landing(spark, prices)).count() == 1
+
+    versions = mart.dim().where("item_src_id = 10").orderBy("start_dt").collect()
+    assert [(v.start_dt, v.value) for v in versions] == [(SEED, 5), *runs]
+    assert [v.end_dt for v in versions] == [*(at for at, _ in runs), OPEN]
+    assert D.dim_validity_check(mart.dim()).count() == 0
+    linked = {r.ta_insert_dt: r.item_surr_id for r in mart.facts.read().collect()}
+    assert linked == {v.start_dt: v.item_surr_id for v in versions[1:]}
+
+
+def test_load_stopped_between_dimension_and_facts_is_completed_by_the_next(spark, monkeypatch):
+    mart = fresh_mart(spark, "test-stopped-load")
+    catalog = payloads(spark, [(1, catalog_body([item(10, 100, name="Bronze bar", value=6)]), L2)])
+    rows = landing(spark, [(1, 10, 5, 4, 1, 1, W1, L1)])
+
+    def stop(facts):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(mart.facts, "append_new", stop)
+        PL.mart_load(mart, catalog, rows)
+    assert mart.merged_until() == L2 and mart.facts.read().count() == 0
+    (fact,) = PL.mart_load(mart, catalog, rows).collect()
+    assert (fact.price_5m_id, fact.item_surr_id, fact.ta_insert_dt) == (1, 3, L2)
+    assert mart.dim().where("item_src_id = 10").count() == 2
+
+
+def test_backfill_stopped_after_the_dimension_links_facts_to_the_versions_of_their_time(spark, monkeypatch):
+    mart = fresh_mart(spark, "test-stopped-backfill")
+    catalog = payloads(spark, [(k, catalog_body([item(10, 100, name="Bronze bar", value=v)]), at)
+                               for k, (at, v) in enumerate([(L2, 6), (L3, 7)])])
+    rows = landing(spark, [(1, 10, 5, 4, 1, 1, W1, L1), (2, 10, 5, 4, 1, 1, W2, L2)])
+
+    def stop(facts):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(mart.facts, "append_new", stop)
+        PL.mart_backfill(mart, catalog, rows)
+    linked = {r.ts: r.item_surr_id for r in PL.mart_backfill(mart, catalog, rows).collect()}
+    assert linked == {W1: 1, W2: 3}
+
+
+def forget_tables(spark):
+    """Leave the session catalog as a new process finds it."""
+    for t in spark.catalog.listTables():
+        if t.name.startswith("tickmart_facts_"):
+            spark.sql(f"DROP TABLE {t.name}")
+
+
+def test_retention_and_compaction_outlast_the_session(spark):
+    days = [ts(f"2026-03-{d} 00:00:00") for d in (10, 14, 16)]
+    mart = fresh_mart(spark, "test-upkeep")
+    PL.fact_load_store(mart, landing(spark, [(1, 10, 5, 4, 1, 1, day, L1) for day in days]))
+    assert PL.fact_retention(mart, as_of="2026-03-16 12:00:00", keep_days=3).count() == 2
+    assert PL.fact_compaction(mart).count() == 2
+    again = landing(spark, [(2, 20, 5, 4, 1, 1, W2, L2), (2, 10, 5, 4, 1, 1, days[0], L2)])
+    assert PL.fact_load_store(mart, again).count() == 1  # the dropped day stays out
+
+    forget_tables(spark)
+    reopened = PL.Mart(spark, mart.location)
+    assert {(r.item_src_id, r.ts) for r in reopened.facts.read().collect()} == {(10, days[1]), (10, days[2]), (20, W2)}
+    ids = [r.price_5m_id for r in reopened.facts.read().collect()]
+    assert len(set(ids)) == 3 and reopened.facts.max_id() >= max(ids)
+
+
+def test_loads_read_only_the_stored_dates_they_touch(spark):
+    mart = fresh_mart(spark, "test-pruning")
+    plan = mart.facts.read_dates([W1.date()])._jdf.queryExecution().toString()
+    assert "ts_date" in plan.split("PartitionFilters: ", 1)[1].split("]", 1)[0]

@@ -302,14 +302,12 @@ def catalog_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog intake into a fresh store; quarantined payloads kept beside it."""
     t = _t(spark, base_dir)
     loc = new_work_dir(spark, "catalog_ingest")
-    PL.ingest_catalog(t.catalog_payloads, loc)
     return PL.ingest_catalog(t.catalog_payloads, loc)
 
 
 def price_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     loc = new_work_dir(spark, "price_ingest")
-    PL.ingest_prices(t.price_payloads, loc)
     return PL.ingest_prices(t.price_payloads, loc)
 
 

@@ -233,42 +233,28 @@ def replay_catalog_runs(dim: DataFrame, observations: DataFrame) -> DataFrame:
     """Merge many accepted catalog runs into ``dim`` in ``run_ts`` order.
 
     ``observations``: ``(run_ts, item_id, attrs)`` rows of accepted runs (equal
-    copies are collapsed). New keys continue after ``dim``'s largest key in
-    ``(run_ts, item_id)`` order; versions of one item tile time. Shuffles by item
-    only; an item holds at most one observation per run.
+    copies are collapsed). The result equals merging run by run: new keys continue
+    after ``dim``'s largest key in ``(run_ts, item_id)`` order, and of several active
+    versions of an item those that differ from the first run close at it. Shuffles by
+    item only; an item holds at most one observation per run.
     """
-    return replay_with_activity(dim, observations)[0]
-
-
-def replay_with_activity(dim: DataFrame, observations: DataFrame):
-    """Like :func:`replay_catalog_runs`, also returning when each version was active.
-
-    Returns ``(merged, activity)``; ``activity`` has ``(item_src_id, item_surr_id,
-    opened_at, closed_at)`` for every version active at some point of the replay.
-    ``opened_at`` NULL means active from the start, ``closed_at`` NULL means still
-    active. A lookup at time t takes versions with ``opened_at <= t < closed_at``.
-    """
-    obs = observations.select("run_ts", *ITEM_COLS).distinct().withColumn("_init", F.lit(False))
-    init_state = (
-        dim_current(dim)
-        .groupBy(F.col("item_src_id").alias("item_id"))
-        .agg(F.max_by(F.struct(*schemas.TRACKED), F.col("item_surr_id")).alias("_s"))
-        .select(
-            F.lit(None).cast("timestamp_ntz").alias("run_ts"), "item_id",
-            *[F.col(f"_s.{c}").alias(c) for c in schemas.TRACKED],
-            F.lit(True).alias("_init"),
-        )
-    )
-    seq = obs.unionByName(init_state)
-    w = Window.partitionBy("item_id").orderBy(F.col("run_ts").asc_nulls_first())
-    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
-    changed_any = None
-    for c in schemas.TRACKED:
-        t = ~F.col(c).eqNullSafe(F.lag(c).over(w))
-        changed_any = t if changed_any is None else (changed_any | t)
-    seq = seq.withColumn("_change", ~F.col("_init") & (~has_prev | changed_any))
-    opens = seq.where("_change").drop("_change", "_init")
+    obs = observations.select("run_ts", *ITEM_COLS).distinct()
     wv = Window.partitionBy("item_id").orderBy("run_ts")
+    changed = F.lit(False)
+    for c in schemas.TRACKED:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(wv))
+    seq = obs.withColumn("_first", F.lag(F.lit(1)).over(wv).isNull()).withColumn("_changed", changed)
+
+    # the first run that names an item meets its active versions, of which there may be several
+    met = dim.alias("d").join(
+        seq.where("_first").alias("s"), F.col("d.item_src_id") == F.col("s.item_id"), "left"
+    ).select("d.*", F.col("s.run_ts").alias("_met"), differs("d", "s", schemas.TRACKED).alias("_stale"))
+    matched = met.where(F.col("is_active") & F.col("_met").isNotNull() & ~F.col("_stale")).select(
+        F.col("item_src_id").alias("item_id"), F.lit(True).alias("_matched")
+    ).distinct()
+    opens = seq.join(matched, "item_id", "left").where(
+        F.when(F.col("_first"), F.col("_matched").isNull()).otherwise(F.col("_changed"))
+    ).select("run_ts", *ITEM_COLS)
     opens = opens.withColumn("_next", F.lead("run_ts").over(wv))
     opens = assign_sequential_ids(
         opens,
@@ -281,8 +267,10 @@ def replay_with_activity(dim: DataFrame, observations: DataFrame):
     end = F.coalesce(F.col("_next"), open_end())
     new_rows = _new_version_rows(opens, F.col("run_ts"), end, F.coalesce(F.col("_next"), F.col("run_ts")))
 
-    first_change = opens.groupBy(F.col("item_id").alias("item_src_id")).agg(F.min("run_ts").alias("_close"))
-    old = dim.join(first_change, "item_src_id", "left")
+    first_open = opens.groupBy(F.col("item_id").alias("item_src_id")).agg(F.min("run_ts").alias("_opened"))
+    old = met.join(first_open, "item_src_id", "left").withColumn(
+        "_close", F.when(F.col("_stale"), F.col("_met")).otherwise(F.col("_opened"))
+    )
     hit = F.col("is_active") & F.col("_close").isNotNull()
     closed_old = old.select(
         *[
@@ -292,18 +280,23 @@ def replay_with_activity(dim: DataFrame, observations: DataFrame):
             for c in schemas.DIM_COLUMNS
         ]
     )
-    merged = closed_old.unionByName(new_rows)
-    activity = old.where(F.col("is_active")).select(
+    return closed_old.unionByName(new_rows)
+
+
+def version_activity(first: DataFrame, dim: DataFrame) -> DataFrame:
+    """When each version of ``dim`` was the active one, for a mart that began as ``first``.
+
+    Returns ``(item_src_id, item_surr_id, opened_at, closed_at)``. Versions that were
+    active in ``first`` have no ``opened_at``: they stood before any run. Versions still
+    active have no ``closed_at``. A lookup at time t takes ``opened_at <= t < closed_at``.
+    """
+    began = first.select("item_surr_id", F.col("is_active").alias("_began")).dropDuplicates(["item_surr_id"])
+    merged = F.col("_began").isNull()
+    return dim.join(began, "item_surr_id", "left").where(merged | F.col("_began")).select(
         "item_src_id", "item_surr_id",
-        F.lit(None).cast("timestamp_ntz").alias("opened_at"),
-        F.col("_close").alias("closed_at"),
-    ).unionByName(
-        opens.select(
-            F.col("item_id").alias("item_src_id"), "item_surr_id",
-            F.col("run_ts").alias("opened_at"), F.col("_next").alias("closed_at"),
-        )
+        F.when(merged, F.col("start_dt")).alias("opened_at"),
+        F.when(~F.col("is_active"), F.col("end_dt")).alias("closed_at"),
     )
-    return merged, activity
 
 
 def surrogate_at(rows: DataFrame, activity: DataFrame, time_col: str = "run_ts") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickmart import schemas
 from tickmart.functions.columns import fits_int, ntz
 from tickmart.operators.dimension import active_surrogate
-from tickmart.operators.keys import assign_sequential_ids, max_id_or_zero
+from tickmart.operators.keys import assign_sequential_ids
 
 M = schemas.MEASURES
 
@@ -141,13 +141,13 @@ def resolve_new_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return first_by(fresh, ["item_id", "ts"], ["run_ts"], M, [], [])
 
 
-def number_facts(new: DataFrame, facts: DataFrame) -> DataFrame:
-    """Fact ids after the largest stored id, in ``(run_ts, ts, item_id)`` order."""
+def number_facts(new: DataFrame, after: int) -> DataFrame:
+    """Fact ids ``after`` + 1, 2, ... in ``(run_ts, ts, item_id)`` order."""
     return assign_sequential_ids(
         new,
         ["run_ts", "ts", "item_id"],
         "price_5m_id",
-        max_id_or_zero(facts, "price_5m_id"),
+        F.lit(after).cast("bigint"),
         coarse=F.col("run_ts"),
         fine=[F.col("ts")],
     )
@@ -177,22 +177,6 @@ def attach_active_surrogate(rows: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def load_runs(rows: DataFrame, dim: DataFrame, facts: DataFrame) -> DataFrame:
-    """Load runs ``(run_ts, item_id, ts, measures)`` against a fixed dimension."""
-    new = resolve_new_facts(fact_filter_keys(rows), facts)
-    return to_fact_rows(number_facts(attach_active_surrogate(new, dim), facts))
-
-
-def fact_load(landing: DataFrame, dim: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every landed run (rows sharing ``loaded_at``) loaded in time order.
-
-    Runs load against the unchanged dimension; stored windows are skipped, runs
-    with oversize volumes store nothing, ``ta_insert_dt`` is the run time.
-    """
-    rows = landing.select(F.col("loaded_at").alias("run_ts"), "item_id", "ts", *M)
-    return load_runs(rows, dim, facts)
-
-
 # ---------------------------------------------------------------- reports
 
 

@@ -11,7 +11,6 @@ grown would be recomputed against the new contents.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +20,12 @@ from tickmart.functions.columns import ntz
 from tickmart.operators import checks as C
 from tickmart.operators import dimension as D
 from tickmart.operators import facts as FA
-from tickmart.sinks import FactTable, SnapshotTable, exists, quarantine
+from tickmart.sinks import FactTable, SnapshotTable, exists, make_dirs, quarantine
 from tickmart.sources import payloads as P
 from tickmart.session import cut
 
 M = schemas.MEASURES
 
-PROGRESS_SCHEMA = schemas.columns("stage string, horizon timestamp_ntz, base_fact_id bigint")
-REJECTED_SCHEMA = schemas.columns("kind string, run_ts timestamp_ntz, reason string")
 
 
 def _scalar(df: DataFrame):
@@ -103,7 +100,15 @@ def stage_prices_reload(payloads: DataFrame, location: str) -> DataFrame:
 
 
 class Mart:
-    """The dimension (versioned snapshots) and the fact table under one folder."""
+    """The dimension (versioned snapshots) and the fact table under one folder.
+
+    Each dimension version carries the time of the last catalog run merged into it, so
+    scheduled loads, backfills and streams may take turns on one mart: each merges only
+    later runs. A catalog that lands after a later one was merged is out of date and
+    stays out.
+    """
+
+    RUN_LABEL = "%Y%m%dT%H%M%S%f"
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -114,6 +119,45 @@ class Mart:
     def dim(self) -> DataFrame | None:
         return self.dim_table.read()
 
+    def merged_until(self) -> dt.datetime | None:
+        """Time of the last catalog run in the dimension; None before any."""
+        label = self.dim_table.latest_label()
+        return dt.datetime.strptime(label.rstrip("P"), self.RUN_LABEL) if label else None
+
+    def later_runs(self, payloads: DataFrame) -> DataFrame:
+        """Payloads that landed after the last merged run.
+
+        A run whose prices were to follow but did not, because the load stopped, comes
+        again: merging it twice changes nothing.
+        """
+        until, label = self.merged_until(), self.dim_table.latest_label()
+        if until is None:
+            return payloads
+        stopped = label.endswith("P") and not exists(self.spark, f"{self.location}/loaded/{label}")
+        return payloads.where(F.col("loaded_at") >= ntz(until) if stopped else F.col("loaded_at") > ntz(until))
+
+    def store_dim(self, dim: DataFrame, until: dt.datetime) -> None:
+        """Write the dimension as it stands after the catalog run of ``until``."""
+        self.dim_table.write(dim, until.strftime(self.RUN_LABEL))
+
+    def store_run(self, dim: DataFrame, facts: DataFrame, until: dt.datetime) -> DataFrame:
+        """Write the dimension after the run of ``until``, then append its facts; returns these."""
+        label = until.strftime(self.RUN_LABEL) + "P"
+        self.dim_table.write(dim, label)
+        added = self.facts.append_new(facts)
+        make_dirs(self.spark, f"{self.location}/loaded/{label}")
+        return added
+
+    def new_facts(self, rows: DataFrame, lookup) -> DataFrame:
+        """Facts to append for runs ``(run_ts, item_id, ts, measures)``; reads only the dates they touch.
+
+        ``lookup`` adds ``item_surr_id`` to the rows that are not stored yet.
+        """
+        rows = FA.fact_filter_keys(rows)
+        dates = rows.agg(F.collect_set(F.to_date("ts"))).first()[0]
+        fresh = FA.resolve_new_facts(rows, self.facts.read_dates(dates)).transform(cut)
+        return FA.to_fact_rows(FA.number_facts(lookup(fresh), self.facts.max_id())).transform(cut)
+
     def bootstrap(self, dim: DataFrame | None = None, facts: DataFrame | None = None,
                   run_ts="2000-01-01 00:00:00") -> None:
         """Create missing tables from existing history, seeding the unknown member."""
@@ -137,6 +181,7 @@ def scd2_merge_store(dim: DataFrame, payloads: DataFrame, location: str) -> Data
 def mart_load(mart: Mart, catalog_payloads: DataFrame, landing: DataFrame) -> DataFrame:
     """One incremental run: merge the next catalog run, then load the latest price run.
 
+    The next run is the earliest acceptable one after the last that the mart has merged.
     The price run is the landing rows of the latest ``loaded_at`` not after the
     catalog run's time; its facts get that time and the merged dimension.
     Validates keys, references and grain first; on a violation nothing is
@@ -145,7 +190,7 @@ def mart_load(mart: Mart, catalog_payloads: DataFrame, landing: DataFrame) -> Da
     """
     spark = mart.spark
     dim = mart.dim()
-    items, run_ts_col = D.next_catalog_run(catalog_payloads, dim)
+    items, run_ts_col = D.next_catalog_run(mart.later_runs(catalog_payloads), dim)
     run_ts = _scalar(spark.range(1).select(run_ts_col))
     if run_ts is None:
         return spark.createDataFrame([], schemas.PRICE_FACTS)
@@ -153,9 +198,9 @@ def mart_load(mart: Mart, catalog_payloads: DataFrame, landing: DataFrame) -> Da
     merged = D.scd2_merge(dim, items, t).transform(cut)
     last = landing.where(F.col("loaded_at") <= t).select(F.max("loaded_at")).scalar()
     run = FA.fact_filter_keys(landing.where(F.col("loaded_at") == last))
-    stored = mart.facts.read()
-    base_id = mart.facts.max_id()
-    new = FA.load_runs(run.select(t.alias("run_ts"), "item_id", "ts", *M), merged, stored).transform(cut)
+    new = mart.new_facts(
+        run.select(t.alias("run_ts"), "item_id", "ts", *M), lambda rows: FA.attach_active_surrogate(rows, merged)
+    )
 
     reopened_twice = C.check_one_active_version(merged).join(
         merged.where(F.col("is_active") & (F.col("start_dt") == t)).select("item_src_id"), "item_src_id", "left_semi"
@@ -169,16 +214,14 @@ def mart_load(mart: Mart, catalog_payloads: DataFrame, landing: DataFrame) -> Da
         fact_key=C.repeated_keys(new, "fact_nk", C.FACT_NATURAL_KEY),
         fact_reference=C.check_foreign_key(new, merged),
     )
-    mart.dim_table.write(merged)
-    mart.facts.append_new(new)
-    return mart.facts.read().where(F.col("price_5m_id") > base_id)
+    return mart.store_run(merged, new, run_ts)
 
 
 def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame) -> DataFrame:
     """Raw payloads to mart: stage a price fetch and its catalog run, merge, append.
 
-    The fetch is the earliest with any valid entry; the catalog run is the latest
-    accepted one not after it; both land at the fetch's time. Invalid payloads go
+    The fetch is the earliest with any valid entry after the last run merged into the mart;
+    the catalog run is the latest accepted one not after it; both land at the fetch's time. Invalid payloads go
     to quarantine. A fetch with a volume that does not fit the fact table is refused
     whole: the mart stays as it was. Returns the facts appended.
     """
@@ -189,7 +232,7 @@ def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame)
     quarantine(spark, f"{loc}/quarantine_prices", P.quarantine_prices(parsed_prices))
     quarantine(spark, f"{loc}/quarantine_catalog", P.quarantine_catalog(parsed_catalog))
 
-    entries = P.price_entries(parsed_prices)
+    entries = mart.later_runs(P.price_entries(parsed_prices))
     run_ts = _scalar(entries.select(F.min("loaded_at")))
     if run_ts is None:
         return spark.createDataFrame([], schemas.PRICE_FACTS)
@@ -207,100 +250,74 @@ def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame)
         fetch.select(*schemas.STG_PRICES_SCHEMA.fieldNames())
     )
     merged = D.scd2_merge(dim, items, t).transform(cut)
-    stored = mart.facts.read()
-    base_id = mart.facts.max_id()
     rows = fetch.select(t.alias("run_ts"), "item_id", "ts", *M)
-    new = FA.load_runs(rows, merged, stored).transform(cut)
+    new = mart.new_facts(rows, lambda rows: FA.attach_active_surrogate(rows, merged))
     C.assert_clean(
         dim_key=C.repeated_keys(merged, "dim_pk", ["item_surr_id"]),
         fact_key=C.repeated_keys(new, "fact_nk", C.FACT_NATURAL_KEY),
         fact_reference=C.check_foreign_key(new, merged),
     )
-    mart.dim_table.write(merged)
-    mart.facts.append_new(new)
-    return mart.facts.read().where(F.col("price_5m_id") > base_id)
+    return mart.store_run(merged, new, run_ts)
 
 
 def fact_load_store(mart: Mart, landing: DataFrame) -> DataFrame:
-    """Load every landed run against the current dimension and append; returns new facts."""
-    stored = mart.facts.read()
-    base_id = mart.facts.max_id()
-    new = FA.fact_load(landing, mart.dim(), stored).transform(cut)
-    mart.facts.append_new(new)
-    return mart.facts.read().where(F.col("price_5m_id") > base_id)
+    """Load every landed run (rows sharing ``loaded_at``) in time order; returns new facts.
+
+    Runs load against the current dimension. Stored windows are skipped, and a run with
+    an oversize volume stores nothing.
+    """
+    rows = landing.select(F.col("loaded_at").alias("run_ts"), "item_id", "ts", *M)
+    dim = mart.dim()
+    return mart.facts.append_new(mart.new_facts(rows, lambda fresh: FA.attach_active_surrogate(fresh, dim)))
 
 
 # ---------------------------------------------------------------- backfill
 
 
 def mart_backfill(mart: Mart, catalog_payloads: DataFrame, landing: DataFrame) -> DataFrame:
-    """Replay all catalog runs and price runs in time order onto the mart.
-
-    Catalog runs merge declaratively (one window per item over its runs); each
-    price fact takes the version active at its run's time through an interval
-    join, a catalog run winning a tie. Progress is recorded after the dimension
-    and after the facts, so a restart resumes from the last completed stage.
-    Rejected runs are recorded with their reason. Returns the facts appended.
+    """Replay the catalog runs and price runs not yet in the mart, in time order.
+
+    Catalog runs merge declaratively (one window per item over its runs); each price fact
+    takes the version active at its run's time through an interval join, a catalog run
+    winning a tie. The dimension is stored first, with the time it has reached. A restart
+    merges only later runs and finds in the stored versions when each was active, so it
+    adds the missing facts as an undisturbed run would have. Rejected runs are recorded
+    with their reason. Returns the facts appended.
     """
-    spark = mart.spark
-    loc = mart.location
-    progress = SnapshotTable(spark, f"{loc}/backfill_progress")
-    activity_table = SnapshotTable(spark, f"{loc}/backfill_activity")
-    horizon = _scalar(
-        catalog_payloads.select("loaded_at").unionByName(landing.select("loaded_at")).select(F.max("loaded_at"))
+    later = mart.later_runs(catalog_payloads)
+    until = _scalar(later.select(F.max("loaded_at")))
+    price_runs = landing.select(F.col("loaded_at").alias("run_ts"), "item_id", "ts", *M)
+    refused = FA.oversize_runs(FA.fact_filter_keys(price_runs)).select(
+        F.lit("prices").alias("kind"), "run_ts", F.lit("oversize_volume").alias("reason")
     )
-    done = progress.read()
-    done_rows = [] if done is None else done.where(F.col("horizon") == ntz(horizon)).collect()
-    stages = {r["stage"]: r for r in done_rows}
-
-    if "facts" in stages:
-        return mart.facts.read().where(F.col("price_5m_id") > stages["facts"]["base_fact_id"])
-
-    if "dim" not in stages:
-        base_id = mart.facts.max_id()
-        dim0 = mart.dim()
-        obs, judged = D.accepted_observations(catalog_payloads, dim0)
-        merged, activity = D.replay_with_activity(dim0, obs)
-        merged = merged.transform(cut)
+    if until is not None:
+        obs, judged = D.accepted_observations(later, mart.dim())
+        merged = D.replay_catalog_runs(mart.dim(), obs).transform(cut)
         C.assert_clean(
             dim_key=C.repeated_keys(merged, "dim_pk", ["item_surr_id"]),
             dim_nulls=C.nonzero_nulls(C.null_counts(merged, "dim", C.DIM_REQUIRED)),
         )
-        activity_table.write(activity)
-        rejected = judged.where(~F.col("accepted")).select(F.lit("catalog").alias("kind"), "run_ts", "reason")
-        price_runs = FA.fact_filter_keys(landing).select(F.col("loaded_at").alias("run_ts"), "high_price_volume",
-                                                          "low_price_volume")
-        rejected = rejected.unionByName(
-            FA.oversize_runs(price_runs).select(
-                F.lit("prices").alias("kind"), "run_ts", F.lit("oversize_volume").alias("reason")
-            )
+        refused = refused.unionByName(
+            judged.where(~F.col("accepted")).select(F.lit("catalog").alias("kind"), "run_ts", "reason")
         )
-        rejected.write.mode("overwrite").parquet(f"{loc}/backfill_rejected")
-        mart.dim_table.write(merged)
-        progress.write(spark.createDataFrame([("dim", horizon, base_id)], PROGRESS_SCHEMA).unionByName(
-            done if done is not None else spark.createDataFrame([], PROGRESS_SCHEMA)))
-    else:
-        base_id = stages["dim"]["base_fact_id"]
-
-    activity = activity_table.read()
-    before = mart.facts.read().where(F.col("price_5m_id") <= base_id)
-    rows = landing.select(F.col("loaded_at").alias("run_ts"), "item_id", "ts", *M)
-    resolved = FA.resolve_new_facts(FA.fact_filter_keys(rows), before)
-    keyed = D.surrogate_at(resolved, activity, "run_ts")
-    new = FA.to_fact_rows(FA.number_facts(keyed, before)).transform(cut)
-    mart.facts.append_new(new)
-    prev = progress.read()
-    progress.write(spark.createDataFrame([("facts", horizon, base_id)], PROGRESS_SCHEMA).unionByName(prev))
-    return mart.facts.read().where(F.col("price_5m_id") > base_id)
+    rejected = f"{mart.location}/backfill_rejected"
+    if exists(mart.spark, rejected):
+        refused = refused.join(mart.spark.read.parquet(rejected), ["kind", "run_ts"], "left_anti")
+    refused.write.mode("append").parquet(rejected)
+    if until is not None:
+        mart.store_dim(merged, until)
+
+    activity = D.version_activity(mart.dim_table.read(mart.dim_table.versions()[0]), mart.dim())
+    return mart.facts.append_new(mart.new_facts(price_runs, lambda fresh: D.surrogate_at(fresh, activity, "run_ts")))
 
 
 # ---------------------------------------------------------------- upkeep
 
 
-def retention_cutoff(as_of, keep_days: int) -> str:
+def retention_cutoff(as_of, keep_days: int) -> dt.date:
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    return (as_of.date() - dt.timedelta(days=keep_days)).isoformat()
+    return as_of.date() - dt.timedelta(days=keep_days)
 
 
 def fact_retention(mart: Mart, as_of="2026-03-10 00:00:00", keep_days: int = 3) -> DataFrame:
@@ -309,7 +326,7 @@ def fact_retention(mart: Mart, as_of="2026-03-10 00:00:00", keep_days: int = 3)
     return mart.facts.read()
 
 
-def fact_compaction(mart: Mart, files_per_day: int = 1) -> DataFrame:
+def fact_compaction(mart: Mart) -> DataFrame:
     """Rewrite the fact table into few files per date and switch readers over at once."""
-    mart.facts.compact(f"{mart.location}/fact_prices_compacted-{uuid.uuid4().hex[:8]}", files_per_day)
+    mart.facts.compact()
     return mart.facts.read()

@@ -5,14 +5,16 @@ destroys it, so a table rewritten per run (the dimension, staging) is written as
 a new *version* folder and readers take the latest version that Spark's commit
 marked complete (``_SUCCESS``). A failed write leaves the previous version in
 force. The fact table is insert-only, partitioned by window date and registered
-in the session catalog, so retention drops whole partitions as metadata and
-compaction swaps the table location in one catalog change.
+in the session catalog, so retention drops whole partitions as metadata. Where its
+data lies and how far back it goes is recorded beside it, for every later session.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,20 +60,29 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
+    def _folders(self) -> dict[int, str]:
+        """Complete versions and their folder names."""
+        found = {n: m for n in list_dirs(self.spark, self.root) if (m := re.fullmatch(r"v=(\d+)(-\w+)?", n))}
+        return {int(m[1]): n for n, m in found.items() if exists(self.spark, f"{self.root}/{n}/_SUCCESS")}
+
     def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            m = re.fullmatch(r"v=(\d+)", name)
-            if m and exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return sorted(self._folders())
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/{self._folders()[version]}"
 
     def latest_path(self) -> str | None:
-        v = self.versions()
-        return f"{self.root}/{VERSION_PREFIX}{v[-1]:08d}" if v else None
+        folders = self._folders()
+        return f"{self.root}/{folders[max(folders)]}" if folders else None
 
-    def read(self) -> DataFrame | None:
-        path = self.latest_path()
+    def latest_label(self) -> str | None:
+        """The label that the latest version was written with."""
+        name = (self.latest_path() or "").rsplit("/", 1)[-1]
+        return name.partition("-")[2] or None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The latest version, or the one asked for; None where nothing is stored."""
+        path = self.latest_path() if version is None else self.path(version)
         if path is None:
             return None
         reader = self.spark.read
@@ -83,12 +94,14 @@ class SnapshotTable:
         df = self.read()
         return default if df is None else df
 
-    def write(self, df: DataFrame) -> str:
-        """Write ``df`` as the next version; returns its folder."""
-        taken = [int(m.group(1)) for n in list_dirs(self.spark, self.root)
-                 if (m := re.fullmatch(r"v=(\d+)", n))]
-        nxt = (max(taken) + 1) if taken else 1
-        path = f"{self.root}/{VERSION_PREFIX}{nxt:08d}"
+    def write(self, df: DataFrame, label: str | None = None) -> str:
+        """Write ``df`` as the next version; returns its folder.
+
+        ``label`` (letters and digits) becomes part of the folder's name, so it takes
+        effect with the version or not at all.
+        """
+        taken = [int(m[1]) for n in list_dirs(self.spark, self.root) if (m := re.match(r"v=(\d+)", n))]
+        path = f"{self.root}/{VERSION_PREFIX}{max(taken, default=0) + 1:08d}" + (f"-{label}" if label else "")
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -134,25 +147,20 @@ class AppendTable:
             .partitionBy("batch_id_")
             .parquet(self.root)
         )
+        make_dirs(self.spark, f"{self.root}-done/{batch_id}")
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether batch ``batch_id`` committed its output (its partition exists)."""
-        return exists(self.spark, f"{self.root}/batch_id_={batch_id}")
+        """Whether batch ``batch_id`` was stored whole: its marker is written last."""
+        return exists(self.spark, f"{self.root}-done/{batch_id}")
 
     def append_batch(self, df: DataFrame, batch_id: int) -> bool:
-        """Append batch ``batch_id`` once; a replayed batch finds it committed and skips.
+        """Store batch ``batch_id`` once; False when it was stored before.
 
-        Append mode may read the table in the same plan, so no lineage cut is
-        needed. Returns False when the batch was already committed.
+        What a failed attempt left is replaced. ``df`` may read earlier batches.
         """
         if self.has_batch(batch_id):
             return False
-        (
-            df.withColumn("batch_id_", F.lit(batch_id).cast("bigint"))
-            .write.mode("append")
-            .partitionBy("batch_id_")
-            .parquet(self.root)
-        )
+        self.write_batch(df, batch_id)
         return True
 
     def read(self, before_batch: int | None = None) -> DataFrame:
@@ -169,100 +177,108 @@ class AppendTable:
 class FactTable:
     """The insert-only price fact table, partitioned by window date.
 
-    Registered as an external table in the session catalog so partitions are
-    tracked as metadata: retention drops whole dates without rewriting rows, and
-    compaction switches the location in one statement.
+    Its data folder is registered as an external table in the session catalog, so
+    partitions are metadata. The layout table beside it records which folder holds the
+    data and the first date kept; every session that opens the table follows it. One
+    process writes at a time. Folders that compaction or retention leave behind are
+    never read again; the storage's own life cycle removes them.
     """
 
     PARTITION = "ts_date"
+    LAYOUT = schemas.columns("folder string, first_kept date")
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.name = name or "tickmart_facts_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        make_dirs(spark, self.root)
+        self.home = root.rstrip("/")
+        self.layout = SnapshotTable(spark, f"{self.home}-layout", self.LAYOUT)
+        known = self.layout.read()
+        folder, self.first_kept = known.first() if known is not None else ("", None)
+        self._open(folder)
+
+    def _open(self, folder: str) -> None:
+        self.folder, self.root = folder, self.home + folder
+        self.name = "tickmart_facts_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        make_dirs(self.spark, self.root)
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.PRICE_FACTS.fields)
-        spark.sql(
+        self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}, {self.PARTITION} date) "
             f"USING parquet PARTITIONED BY ({self.PARTITION}) LOCATION '{self.root}'"
         )
-        spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        self._drop_expired()
+
+    def _record(self, folder: str) -> None:
+        self.layout.write(self.spark.createDataFrame([(folder, self.first_kept)], self.LAYOUT))
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*schemas.FACT_COLUMNS)
 
-    def read_with_date(self) -> DataFrame:
-        return self.spark.table(self.name)
+    def read_dates(self, dates: list) -> DataFrame:
+        """Stored facts of some window dates; other partitions are not read.
 
-    def max_id(self) -> int:
-        v = self.read().agg(F.max("price_5m_id")).first()[0]
-        return int(v) if v is not None else 0
-
-    def append_new(self, facts: DataFrame) -> int:
-        """Append facts whose (item, window, labels) are not stored yet.
+        The dates are literals, since dynamic pruning does not apply to an anti join.
+        """
+        return self.spark.table(self.name).where(F.col(self.PARTITION).isin(dates)).select(*schemas.FACT_COLUMNS)
 
-        The anti join reads only the key columns of the dates the batch touches
-        (literal partition filters, since dynamic pruning does not apply to an
-        anti join), so a retried batch adds nothing. Returns rows appended.
+    def max_id(self) -> int:
+        """The largest fact id given out, from the record each load leaves."""
+        if given := list_dirs(self.spark, f"{self.home}-ids"):
+            return max(map(int, given))
+        return max(self.read().agg(F.max("price_5m_id")).first()[0] or 0, 0)
+
+    def _insert(self, facts: DataFrame) -> None:
+        rows = facts.select(*schemas.FACT_COLUMNS).withColumn(self.PARTITION, F.to_date("ts"))
+        if self.first_kept is not None:
+            rows = rows.where(F.col(self.PARTITION) >= F.lit(self.first_kept))
+        # few files per date; AQE splits a date that holds most of the rows
+        rows.hint("rebalance", self.PARTITION).write.insertInto(self.name)
+
+    def append_new(self, facts: DataFrame) -> DataFrame:
+        """Append facts whose (item, window, labels) are not stored yet; returns those appended.
+
+        A retried load adds nothing. Facts of dates that retention dropped stay out.
         """
-        dates = [r[0] for r in facts.select(F.to_date("ts")).distinct().collect()]
-        if not dates:
-            return 0
-        stored = (
-            self.read_with_date()
-            .where(F.col(self.PARTITION).isin(dates))
-            .select("item_src_id", "ts", "source_system", "source_entity")
-        )
-        fresh = facts.join(stored, ["item_src_id", "ts", "source_system", "source_entity"], "left_anti")
-        obs = Observation("append")
-        out = (
-            fresh.select(*schemas.FACT_COLUMNS)
-            .withColumn(self.PARTITION, F.to_date("ts"))
-            .observe(obs, F.count(F.lit(1)).alias("n"))
-            # few files per date; AQE splits a date that holds most of a batch
-            .hint("rebalance", self.PARTITION)
-        )
-        out.write.insertInto(self.name)
-        return int(obs.get["n"])
+        before = self.max_id()
+        largest, dates = facts.agg(F.max("price_5m_id"), F.collect_set(F.to_date("ts"))).first()
+        if dates:
+            key = ["item_src_id", "ts", "source_system", "source_entity"]
+            fresh = facts.join(self.read_dates(dates).select(*key), key, "left_anti")
+            make_dirs(self.spark, f"{self.home}-ids/{max(largest, before)}")  # a failed load may leave a gap, never a repeated id
+            self._insert(fresh)
+        return self.read_dates(dates).where(F.col("price_5m_id") > before)
 
     def partitions(self) -> list[str]:
         return [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
-    def drop_dates_before(self, first_kept: str) -> list[str]:
-        """Drop every date partition before ``first_kept`` (YYYY-MM-DD) from the table."""
-        old = [d for d in self.partitions() if d < first_kept]
+    def _drop_expired(self) -> list[str]:
+        old = [d for d in self.partitions() if self.first_kept is not None and d < self.first_kept.isoformat()]
         if old:
             specs = ", ".join(f"PARTITION ({self.PARTITION}='{d}')" for d in old)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
         return old
 
-    def compact(self, new_root: str, files_per_day: int = 1) -> str:
-        """Rewrite into few files per date at ``new_root``, then point the table there.
+    def drop_dates_before(self, first_kept: dt.date) -> list[str]:
+        """Drop every date partition before ``first_kept``, for this and all later sessions."""
+        self.first_kept = max(first_kept, self.first_kept or first_kept)
+        self._record(self.folder)
+        return self._drop_expired()
+
+    def compact(self) -> None:
+        """Rewrite the rows unchanged into few files per date, sized by bytes, in a new folder.
 
-        Rows are copied unchanged; readers see the old location until the single
-        ``SET LOCATION`` statement, never a partial rewrite.
+        Readers stay on the old folder until the new one is complete and recorded.
         """
-        df = self.read_with_date()
+        folder = f"-compacted-{uuid.uuid4().hex[:8]}"
         (
-            df.repartition(self.PARTITION, (F.hash("item_src_id") % files_per_day) if files_per_day > 1
-                           else F.lit(0))
-            .write.mode("errorifexists")
-            .partitionBy(self.PARTITION)
-            .parquet(new_root)
+            self.spark.table(self.name).hint("rebalance", self.PARTITION)
+            .write.mode("errorifexists").partitionBy(self.PARTITION).parquet(self.home + folder)
         )
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{new_root}'")
-        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        self.root = new_root
-        return new_root
+        self._record(folder)
+        self._open(folder)
 
     def bootstrap(self, facts: DataFrame) -> None:
         """Load an existing fact history as it is (ids and labels kept)."""
-        (
-            facts.select(*schemas.FACT_COLUMNS)
-            .withColumn(self.PARTITION, F.to_date("ts"))
-            .hint("rebalance", self.PARTITION)
-            .write.insertInto(self.name)
-        )
+        self._insert(facts)
 
     def file_count(self) -> dict[str, int]:
         """Files per date partition, from the file listing of the current location."""
