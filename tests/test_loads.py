@@ -126,7 +126,7 @@ def test_load_stopped_between_dimension_and_facts_is_completed_by_the_next(spark
         raise OSError("stopped for the test")
 
     with monkeypatch.context() as m, pytest.raises(OSError):
-        m.setattr(mart.facts, "append_new", stop)
+        m.setattr(mart, "append", stop)
         PL.mart_load(mart, catalog, rows)
     assert mart.merged_until() == L2 and mart.facts.read().count() == 0
     (fact,) = PL.mart_load(mart, catalog, rows).collect()
@@ -144,12 +144,22 @@ def test_backfill_stopped_after_the_dimension_links_facts_to_the_versions_of_the
         raise OSError("stopped for the test")
 
     with monkeypatch.context() as m, pytest.raises(OSError):
-        m.setattr(mart.facts, "append_new", stop)
+        m.setattr(mart, "append", stop)
         PL.mart_backfill(mart, catalog, rows)
     linked = {r.ts: r.item_surr_id for r in PL.mart_backfill(mart, catalog, rows).collect()}
     assert linked == {W1: 1, W2: 3}
 
 
+def test_relabelled_feed_is_stored_again_only_where_labels_are_part_of_the_grain(spark):
+    mart = fresh_mart(spark, "test-labels")
+    rows = landing(spark, [(1, 10, 5, 4, 1, 1, W1, L1)])
+    assert PL.fact_load_store(mart, rows).count() == 1
+    feed = ("stg_market", "renamed_feed")
+    assert PL.fact_load_store(PL.Mart(spark, mart.location, any_label=True, labels=feed), rows).count() == 0
+    (fact,) = PL.fact_load_store(PL.Mart(spark, mart.location, labels=feed), rows).collect()
+    assert (fact.source_system, fact.source_entity) == feed and fact.price_5m_id == 2
+
+
 def forget_tables(spark):
     """Leave the session catalog as a new process finds it."""
     for t in spark.catalog.listTables():

@@ -129,15 +129,15 @@ def oversize_runs(rows: DataFrame, run_col: str = "run_ts") -> DataFrame:
     return rows.where(bad).select(run_col).distinct()
 
 
-def resolve_new_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Winners of accepted runs for pairs not yet stored.
+def resolve_new_facts(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Winners of accepted runs for pairs not in ``stored`` (``item_id``, ``ts``).
 
     ``rows``: ``(run_ts, item_id, ts, measures)`` with non-NULL keys. A run with
     an oversize volume is dropped whole; each remaining pair is stored by its
     earliest run, with that run's smallest measures (NULLs last).
     """
     accepted = rows.join(oversize_runs(rows), "run_ts", "left_anti")
-    fresh = accepted.join(stored_pairs(facts), ["item_id", "ts"], "left_anti")
+    fresh = accepted.join(stored, ["item_id", "ts"], "left_anti")
     return first_by(fresh, ["item_id", "ts"], ["run_ts"], M, [], [])
 
 
@@ -153,7 +153,7 @@ def number_facts(new: DataFrame, after: int) -> DataFrame:
     )
 
 
-def to_fact_rows(df: DataFrame) -> DataFrame:
+def to_fact_rows(df: DataFrame, labels: tuple[str, str]) -> DataFrame:
     """Shape resolved rows as fact rows: narrow volumes, stamp lineage and time."""
     return df.select(
         "price_5m_id",
@@ -164,8 +164,8 @@ def to_fact_rows(df: DataFrame) -> DataFrame:
         "avg_low_price",
         F.col("high_price_volume").cast("int").alias("high_price_volume"),
         F.col("low_price_volume").cast("int").alias("low_price_volume"),
-        F.lit(schemas.FACT_SOURCE_SYSTEM).alias("source_system"),
-        F.lit(schemas.FACT_SOURCE_ENTITY).alias("source_entity"),
+        F.lit(labels[0]).alias("source_system"),
+        F.lit(labels[1]).alias("source_entity"),
         F.col("run_ts").alias("ta_insert_dt"),
     )
 

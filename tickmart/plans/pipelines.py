@@ -20,7 +20,7 @@ from tickmart.functions.columns import ntz
 from tickmart.operators import checks as C
 from tickmart.operators import dimension as D
 from tickmart.operators import facts as FA
-from tickmart.sinks import FactTable, SnapshotTable, exists, make_dirs, quarantine
+from tickmart.sinks import LABELLED_WINDOW, WINDOW, FactTable, SnapshotTable, exists, make_dirs, quarantine
 from tickmart.sources import payloads as P
 from tickmart.session import cut
 
@@ -106,13 +106,20 @@ class Mart:
     scheduled loads, backfills and streams may take turns on one mart: each merges only
     later runs. A catalog that lands after a later one was merged is out of date and
     stays out.
+
+    ``labels`` are the source system and entity stamped on new facts. An item's window is
+    stored once under each pair of labels; with ``any_label`` once whatever the labels, so
+    a feed that was given new ones cannot be loaded again.
     """
 
     RUN_LABEL = "%Y%m%dT%H%M%S%f"
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, any_label: bool = False,
+                 labels: tuple[str, str] = (schemas.FACT_SOURCE_SYSTEM, schemas.FACT_SOURCE_ENTITY)):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.labels = labels
+        self.grain = WINDOW if any_label else LABELLED_WINDOW
         self.dim_table = SnapshotTable(spark, f"{self.location}/dim_items", schemas.ITEM_VERSIONS)
         self.facts = FactTable(spark, f"{self.location}/fact_prices")
 
@@ -144,7 +151,7 @@ class Mart:
         """Write the dimension after the run of ``until``, then append its facts; returns these."""
         label = until.strftime(self.RUN_LABEL) + "P"
         self.dim_table.write(dim, label)
-        added = self.facts.append_new(facts)
+        added = self.append(facts)
         make_dirs(self.spark, f"{self.location}/loaded/{label}")
         return added
 
@@ -155,8 +162,16 @@ class Mart:
         """
         rows = FA.fact_filter_keys(rows)
         dates = rows.agg(F.collect_set(F.to_date("ts"))).first()[0]
-        fresh = FA.resolve_new_facts(rows, self.facts.read_dates(dates)).transform(cut)
-        return FA.to_fact_rows(FA.number_facts(lookup(fresh), self.facts.max_id())).transform(cut)
+        stored = self.facts.read_dates(dates)
+        if self.grain == LABELLED_WINDOW:
+            stored = FA.price_rows(stored, self.labels)
+        stored = stored.select(F.col("item_src_id").alias("item_id"), "ts")
+        fresh = FA.resolve_new_facts(rows, stored).transform(cut)
+        return FA.to_fact_rows(FA.number_facts(lookup(fresh), self.facts.max_id()), self.labels).transform(cut)
+
+    def append(self, facts: DataFrame) -> DataFrame:
+        """Append facts that are not stored yet; returns those appended."""
+        return self.facts.append_new(facts, self.grain)
 
     def bootstrap(self, dim: DataFrame | None = None, facts: DataFrame | None = None,
                   run_ts="2000-01-01 00:00:00") -> None:
@@ -268,7 +283,7 @@ def fact_load_store(mart: Mart, landing: DataFrame) -> DataFrame:
     """
     rows = landing.select(F.col("loaded_at").alias("run_ts"), "item_id", "ts", *M)
     dim = mart.dim()
-    return mart.facts.append_new(mart.new_facts(rows, lambda fresh: FA.attach_active_surrogate(fresh, dim)))
+    return mart.append(mart.new_facts(rows, lambda fresh: FA.attach_active_surrogate(fresh, dim)))
 
 
 # ---------------------------------------------------------------- backfill
@@ -308,7 +323,7 @@ def mart_backfill(mart: Mart, catalog_payloads: DataFrame, landing: DataFrame) -
         mart.store_dim(merged, until)
 
     activity = D.version_activity(mart.dim_table.read(mart.dim_table.versions()[0]), mart.dim())
-    return mart.facts.append_new(mart.new_facts(price_runs, lambda fresh: D.surrogate_at(fresh, activity, "run_ts")))
+    return mart.append(mart.new_facts(price_runs, lambda fresh: D.surrogate_at(fresh, activity, "run_ts")))
 
 
 # ---------------------------------------------------------------- upkeep

@@ -22,9 +22,10 @@ from pyspark.sql.observation import Observation
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickmart import schemas
-from tickmart.operators.facts import stored_pairs
 
 VERSION_PREFIX = "v="
+WINDOW = ["item_src_id", "ts"]
+LABELLED_WINDOW = [*WINDOW, "source_system", "source_entity"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -233,16 +234,15 @@ class FactTable:
         # few files per date; AQE splits a date that holds most of the rows
         rows.hint("rebalance", self.PARTITION).write.insertInto(self.name)
 
-    def append_new(self, facts: DataFrame) -> DataFrame:
-        """Append facts whose (item, window, labels) are not stored yet; returns those appended.
+    def append_new(self, facts: DataFrame, grain: list[str] = LABELLED_WINDOW) -> DataFrame:
+        """Append facts whose ``grain`` columns are not stored yet; returns those appended.
 
         A retried load adds nothing. Facts of dates that retention dropped stay out.
         """
         before = self.max_id()
         largest, dates = facts.agg(F.max("price_5m_id"), F.collect_set(F.to_date("ts"))).first()
         if dates:
-            key = ["item_src_id", "ts", "source_system", "source_entity"]
-            fresh = facts.join(self.read_dates(dates).select(*key), key, "left_anti")
+            fresh = facts.join(self.read_dates(dates).select(*grain), grain, "left_anti")
             make_dirs(self.spark, f"{self.home}-ids/{max(largest, before)}")  # a failed load may leave a gap, never a repeated id
             self._insert(fresh)
         return self.read_dates(dates).where(F.col("price_5m_id") > before)
@@ -294,6 +294,3 @@ def quarantine(spark: SparkSession, root: str, rejected: DataFrame) -> None:
         seen = spark.read.parquet(path).select(*keys)
         rejected = rejected.join(seen, keys, "left_anti")
     rejected.write.mode("append").parquet(path)
-
-
-__all__ = ["SnapshotTable", "AppendTable", "FactTable", "quarantine", "stored_pairs"]
