@@ -44,12 +44,9 @@ def margin_expr(high: Column, low: Column, tax_bps: int, tax_cap: int) -> tuple[
 
 
 def first_inserted(facts: DataFrame) -> DataFrame:
-    """Per ``(item_src_id, ts)`` the row with the smallest ``price_5m_id``."""
-    cols = [c for c in schemas.FACT_COLUMNS if c not in ("item_src_id", "ts", "price_5m_id")]
-    agg = facts.groupBy("item_src_id", "ts").agg(
-        F.min(F.struct("price_5m_id", *cols)).alias("_w")
-    )
-    return agg.select("item_src_id", "ts", *[F.col(f"_w.{c}").alias(c) for c in ["price_5m_id", *cols]])
+    """Prices and volumes per ``(item_src_id, ts)``, from the row with the smallest ``price_5m_id``."""
+    first = facts.groupBy("item_src_id", "ts").agg(F.min(F.struct("price_5m_id", *schemas.MEASURES)).alias("_w"))
+    return first.select("item_src_id", "ts", *[F.col(f"_w.{c}").alias(c) for c in schemas.MEASURES])
 
 
 def _vol(c: str) -> Column:
