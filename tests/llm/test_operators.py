@@ -111,6 +111,32 @@ def test_near_copies_in_a_family_of_many_blocks(spark, monkeypatch):
     check(found.select("doc_id", "n_shingles", "component_id"), brute.near_copies(rows))
 
 
+def test_the_near_copy_stage_drops_a_copy_with_a_sixth_more_text(spark):
+    words = [f"w{k}" for k in range(460)]
+    rows = [(1, " ".join(words[:400])), (2, " ".join(words)), (3, " ".join(words[200:]))]
+    kept = set_join.drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_part_and_unrelated_ones_do_not(percent):
+    rnd = np.random.default_rng(4)
+    passage = np.unique(rnd.integers(0, 2**64, 30, "u8"))
+    seen = []
+    for n in [*range(1, 60), *range(60, 3000, 97)]:
+        a = np.unique(np.concatenate((passage[: n // 3], rnd.integers(0, 2**64, n - n // 3, "u8"))))
+        n = len(a)
+        gone = n * (100 - percent) // 100  # as many as may go, or be added
+        fewer, more = rnd.permutation(a)[gone:], rnd.integers(0, 2**64, n * 100 // percent - n, "u8")
+        for common in (passage[:0], passage, np.unique(np.concatenate((passage, a[::2]))), a):
+            parts = set_join.signatures(a, percent, common)
+            for b in (np.sort(fewer), np.unique(np.concatenate((a, more)))):
+                assert len(a) == len(b) or np.isin(parts, set_join.signatures(b, percent, common)).any()
+        if n >= 60:
+            seen.append(set_join.signatures(a, percent, passage))
+    assert len(np.unique(np.concatenate(seen))) == sum(map(len, seen))
+
+
 def test_repeated_passages(spark, folder, rows):
     want = brute.remove_repeats(rows)
     assert sum(w[3] for w in want) > 6
@@ -220,7 +246,7 @@ def test_pipeline_stages_keep_columns_and_good_documents(spark, folder, rows):
         out = stage(spark, docs, folder)
         assert out.columns == docs.columns
         kept[name] = {r["doc_id"] for r in out.collect()}
-    groups = brute.near_copies(rows)
+    groups = brute.near_copies(rows, words=5, percent=80)
     assert kept["exact_dedup"] == {g[0] for g in brute.exact_groups(rows) if g[3]}
     assert kept["near_dedup"] == {i for i, _, c in groups if i == c}
     assert kept["decontaminate"] == {c[0] for c in brute.contamination(rows, BENCHMARK) if not c[5]}

@@ -32,6 +32,7 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 BLOCK = 600
 GROUP = 32
+SAMPLE = 10_000
 CLASSES = [1]
 while CLASSES[-1] < 2**40:
     CLASSES.append(int(CLASSES[-1] * 1.5) + 1)
@@ -55,31 +56,58 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(out)
 
 
-def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
+def signatures(tokens: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Hashes of the parts of a set; any two sets that reach the threshold share one at least.
 
     Linked sets of a and b tokens differ in at most (100 - percent) / (100 + percent) * (a + b)
-    tokens, so with more parts than that some are equal. There are three parts to
-    spare: equal parts are then not all empty unless the set itself has three empty
-    ones, and only such a set gives the empty ones out.
+    tokens, each in one part. With ``spare`` more parts than that, at least ``spare`` are
+    equal. Fewer than ``spare`` parts are smaller than ``least``, so those can be left out:
+    parts of few tokens are what unrelated sets share.
+
+    Tokens in ``common`` (sorted) are left out first, as they tie unrelated sets too. Only a
+    set that has too little else gives out the parts of all its tokens as well.
     """
     n, out = len(tokens), []
+    rare = tokens[common[np.searchsorted(common[:-1], tokens)] != tokens] if len(common) else tokens
     own = int(np.searchsorted(CLASSES, n, "right")) - 1
-    for level in (own, own - 1):
-        if level < 0 or (level < own and n * percent >= CLASSES[own] * 100):
-            continue  # no partner is small enough to be in the class below
+    for level in range(own, -1, -1):
+        if level < own and n * percent >= CLASSES[level + 1] * 100:
+            break  # no partner is small enough to be in this class
         top = CLASSES[level + 1] - 1
         differ = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
         if not differ:
             continue  # sets this small are linked only if they are equal
-        parts = differ + 3
-        at = ((tokens >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        bounds = np.searchsorted(at, np.arange(parts + 1, dtype="u8"))
-        sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(mix(tokens))))
-        each = mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(np.arange(parts, dtype="u8") + np.uint64(level << 40)))
-        filled = np.diff(bounds) > 0
-        out.append(each if (~filled).sum() >= 3 else each[filled])
-    return np.concatenate(out) if out else np.zeros(0, "u8")
+        spare = differ // 2 + 3
+        parts = differ + spare
+        names = mix(np.arange(parts, dtype="u8") + np.uint64(level << 40))
+        for some in (rare, tokens):
+            at = ((some >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            bounds = np.searchsorted(at, np.arange(parts + 1, dtype="u8"))
+            sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(mix(some))))
+            filled = np.diff(bounds)
+            least = np.partition(filled, spare - 1)[spare - 1]
+            each = mix(sums[bounds[1:]] - sums[bounds[:-1]] + names)
+            out.append(each[filled >= (max(least, 1) if some is rare else least)])
+            if least or some is tokens:
+                break
+    return np.unique(np.concatenate(out)) if out else np.zeros(0, "u8")
+
+
+def common_shingles(rows: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of the shingles that at least a thousandth of the texts hold, from a sample.
+
+    They only steer which sets are compared; the links found are the same without them.
+    """
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for t in b["text"].to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(t, words).view("i8"))], ["token"])
+
+    share = int(1_000_000 * min(1.0, SAMPLE / max(1, rows.count())))
+    some = rows.where(F.pmod(F.xxhash64("id_"), F.lit(1_000_000)) < share).select("text")
+    often = some.mapInArrow(tokens, "token bigint").groupBy("token").count().where(F.col("count") >= max(2, SAMPLE // 1000))
+    return np.sort(np.array([r[0] for r in often.select("token").collect()], "i8").view("u8"))
 
 
 def linked(sets: list[np.ndarray], second: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -168,7 +196,7 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
         for b in batches:
             sets = [shingles(t, words) for t in b["text"].to_pylist()]
             ids = mix(np.array([mix(s).sum(dtype="u8") for s in sets], "u8")).view("i8")
-            parts = [signatures(s, percent).view("i8") for s in sets]
+            parts = [signatures(s, percent, common).view("i8") for s in sets]
             ends = np.cumsum([0, *map(len, parts)], dtype="i4")
             sizes = np.array([len(s) for s in sets])
             yield pa.RecordBatch.from_arrays(
@@ -180,14 +208,16 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
             )
 
     rows = texts(docs)
+    common = common_shingles(rows, words)
     kind = rows.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, id_ bigint, text_key bigint, n_shingles bigint, set_id bigint"
     path = f"{new_work_dir(docs.sparkSession, 'near-copies')}/described"
     rows.mapInArrow(describe, f"{columns}, parts array<bigint>").write.parquet(path)
     described = docs.sparkSession.read.parquet(path)
 
-    # sets that share a part hang together by the smallest of them
-    parts = described.select("set_id", F.explode_outer("parts").alias("part")).where("part IS NOT NULL")
+    # sets that share a part hang together by the smallest of them; parts are moved once for both uses
+    parts = described.select("set_id", F.explode_outer("parts").alias("part"))
+    parts = parts.where("part IS NOT NULL AND set_id IS NOT NULL").repartition("part")
     least = parts.groupBy("part").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most")).where("b <> most")
     families = components(parts.join(least.drop("most"), "part").select(F.col("set_id").alias("a"), "b"))
     families = cut(families.toDF("set_id", "family"))
@@ -208,8 +238,11 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that with the smallest id, of each group of near copies."""
-    return keep_rows(docs, near_copies(docs).where("component_id = id_"))
+    """``docs`` with one document, that with the smallest id, of each group of near copies.
+
+    Near copies share four fifths of their runs of five words.
+    """
+    return keep_rows(docs, near_copies(docs, words=5, percent=80).where("component_id = id_"))
 
 
 def near_copy_report(spark: SparkSession, base_dir: str) -> DataFrame:
