@@ -219,6 +219,12 @@ def test_a_text_without_letters_has_no_language(spark, folder, rows):
     assert {r["doc_id"] for r in found if r["lang_pred"] == "und"} == none
 
 
+def test_texts_with_letters_stay_in_a_corpus_without_labels(spark, folder, rows):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = {r["doc_id"] for r in language_id.drop_unidentified(docs).collect()}
+    assert kept == {i for i, t in rows if any(c.isalpha() for c in t or "")}
+
+
 REPORTS = [
     exact_dedup.exact_dedup_report, line_dedup.line_dedup_report, decontaminate.decontamination_report, pii.pii_report,
     set_join.near_copy_report, suffix_dedup.suffix_dedup_report, warc.warc_report, token_counts.token_count_report,

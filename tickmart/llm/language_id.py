@@ -139,8 +139,12 @@ def profiles_of(docs: DataFrame) -> dict[str, np.ndarray]:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows in which no language can be told: no text, or no letter in it."""
-    return keep_rows(docs, identify_languages(docs, profiles_of(docs)).where(F.col("lang_pred") != UNKNOWN))
+    """``docs`` without the rows in which no language can be told: no text, or no letter in it.
+
+    Without labels to learn from, every text with a letter is of one unnamed language.
+    """
+    profiles = profiles_of(docs) or {"": np.zeros(0, np.int64)}
+    return keep_rows(docs, identify_languages(docs, profiles).where(F.col("lang_pred") != UNKNOWN))
 
 
 def language_report(spark: SparkSession, base_dir: str) -> DataFrame:
