@@ -137,6 +137,16 @@ def test_linked_sets_share_a_part_and_unrelated_ones_do_not(percent):
     assert len(np.unique(np.concatenate(seen))) == sum(map(len, seen))
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, set_join.drop_near_copies])
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark, drop):
+    one, two, three = (" ".join(f"{c}{k}" for k in range(40)) for c in "abc")
+    rows = [(1, one), (1, one), (1, one.replace(" ", "  ")), (2, one), (1, two), (None, two), (None, two), (None, two.replace(" ", "\n")), (None, three), (4, "."), (4, ".")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("more", F.create_map(F.lit("k"), F.lit(1)))
+    kept = drop(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].split()[0]) for r in kept) == [(0, "b0"), (0, "c0"), (1, "a0"), (4, ".")]
+    assert all(r["more"] == {"k": 1} for r in kept)
+
+
 def test_repeated_passages(spark, folder, rows):
     want = brute.remove_repeats(rows)
     assert sum(w[3] for w in want) > 6

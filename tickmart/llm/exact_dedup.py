@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm.text import KEY, NO_ID, keep_rows, texts
+from tickmart.llm.text import KEY, NO_ID, keep_one, texts
 from tickmart.session import cut
 
 BLANK_RUN = r"[ \t-\r]{2,}|[\t-\r]"
@@ -77,8 +77,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a document with a smaller id has."""
-    return keep_rows(docs, exact_groups(docs).where("kept"))
+    """``docs`` with one row, of those with the smallest id, for each text."""
+    return keep_one(docs, exact_groups(docs).where("kept"), "text_sha256")
 
 
 def exact_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm.hashing import Slices, mix
-from tickmart.llm.text import KEY, NO_ID, keep_rows, texts
+from tickmart.llm.text import KEY, NO_ID, keep_one, texts
 from tickmart.session import cut, new_work_dir
 
 _BLANK = np.zeros(256, bool)
@@ -190,6 +190,7 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     Two documents are linked when their sets' Jaccard similarity is at least ``percent``
     hundredths. A text without words, like a null one, is linked with nothing. A null id
     counts as the smallest; rows that repeat an id and text are linked like any copies.
+    ``component`` tells groups apart that have the same smallest id; it is null without words.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,18 +232,21 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     labels = sets.select("set_id", F.col("first.id_").alias("least")).join(joined, "set_id", "left")
     labels = cut(labels.select("set_id", "least", F.coalesce("component", "set_id").alias("component")))
     named = labels.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = labels.join(named, "component").select("set_id", "component_id")
+    named = labels.join(named, "component").select("set_id", "component", "component_id")
     return described.join(named, "set_id", "left").select(
-        "doc_id", *KEY, "n_shingles", F.coalesce("component_id", "id_").alias("component_id")
+        "doc_id", *KEY, "n_shingles", F.coalesce("component_id", "id_").alias("component_id"), "component"
     )
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that with the smallest id, of each group of near copies.
+    """``docs`` with one row, of those with the smallest id, for each group of near copies.
 
-    Near copies share four fifths of their runs of five words.
+    Near copies share four fifths of their runs of five words. A text without words is
+    a copy only of rows with its id and text.
     """
-    return keep_rows(docs, near_copies(docs, words=5, percent=80).where("component_id = id_"))
+    found = near_copies(docs, words=5, percent=80).where("component_id = id_")
+    alone = F.when(F.col("component").isNull(), F.struct(*KEY))
+    return keep_one(docs, found, "component", alone.alias("alone"))
 
 
 def near_copy_report(spark: SparkSession, base_dir: str) -> DataFrame:

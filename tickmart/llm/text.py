@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.session import cut
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\f\r"
 NO_ID = -(2**63)
@@ -38,9 +40,10 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
 KEY = ["id_", "text_key"]
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+def keep_rows(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose key is in ``kept``, with all their columns as they were.
 
+    With ``once``, one row of those that share a key.
     The row travels as one struct, so its column names cannot clash with the key's.
     """
     rows = docs.select(
@@ -48,4 +51,17 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id_"),
         F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_key"),
     )
-    return rows.join(kept.select(*KEY), KEY, "left_semi").select("row.*")
+    rows = rows.join(kept.select(*KEY), KEY, "left_semi")
+    return (rows.dropDuplicates(KEY) if once else rows).select("row.*")
+
+
+def keep_one(docs: DataFrame, found: DataFrame, *group: str | Column) -> DataFrame:
+    """One row of ``docs`` for each ``group`` of the keys in ``found``: that with the smallest key.
+
+    Only rows whose key may be repeated are moved to be told apart.
+    """
+    first = found.groupBy(*group).agg(F.min(F.struct(*KEY)).alias("first"), (F.count(F.lit(1)) > 1).alias("several"))
+    first = cut(first.select("first.*", "several"))
+    several = first.where("several")
+    kept = keep_rows(docs, first.where("NOT several"))
+    return kept if several.isEmpty() else kept.union(keep_rows(docs, several, once=True))
