@@ -229,6 +229,11 @@ def test_a_text_without_letters_has_no_language(spark, folder, rows):
     assert {r["doc_id"] for r in found if r["lang_pred"] == "und"} == none
 
 
+def test_every_language_is_learned_however_many_there_are(spark):
+    labelled = spark.range(100_001).select(F.col("id").alias("id_"), F.lit("a").alias("text"), F.col("id").cast("string").alias("lang"))
+    assert len(language_id.learn_profiles(labelled, size=1)) == 100_001
+
+
 def test_texts_with_letters_stay_in_a_corpus_without_labels(spark, folder, rows):
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
     kept = {r["doc_id"] for r in language_id.drop_unidentified(docs).collect()}

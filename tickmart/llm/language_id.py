@@ -62,7 +62,7 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE, max_docs: int = TRA
     of their ids, or of all if there are fewer.
     """
     per_lang = labelled.groupBy("lang").count().select("lang", F.least(F.lit(1.0), max_docs / F.col("count")).alias("share"))
-    picked = labelled.join(F.broadcast(per_lang.limit(100_000)), "lang").where(
+    picked = labelled.join(per_lang, "lang").where(
         F.pmod(F.xxhash64("id_"), F.lit(1_000_000)) < F.col("share") * 1_000_000
     )
 
