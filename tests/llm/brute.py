@@ -6,8 +6,10 @@ Each takes rows of ``(doc_id, text)`` and returns one tuple per row.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 BLANK = " \t\n\x0b\f\r"
 
@@ -140,3 +142,50 @@ def remove_repeats(rows, size=400):
         kept = bytes(c for c, g in zip(b, gone, strict=True) if not g)
         out.append((i, len(b), sum(gone), spans, sha256(kept)))
     return out
+
+
+def prefix_nodes(turns, recipe):
+    """Every distinct beginning of the conversations in ``turns`` (conv_id, turn, role, text), rebuilt by ``recipe``."""
+    own = defaultdict(list)
+    for conv, turn, role, text in sorted(turns, key=lambda t: (t[0], t[1] is not None, t[1] or 0)):
+        own[conv].append((role or "", text or ""))
+    rebuilt = {}
+    for conv in own:
+        base, head = recipe(conv)
+        rebuilt[conv] = tuple(own.get(base, [])[:head] + own[conv][head:])
+    members = defaultdict(set)
+    for conv, said in rebuilt.items():
+        for d in range(len(said) + 1):
+            members[said[:d]].add(conv)
+    children, leaves, saved = Counter(s[:-1] for s in members if s), Counter(), Counter()
+    for said, convs in members.items():
+        for d in range(len(said) + 1):
+            leaves[said[:d]] += said not in children
+            saved[said[:d]] += (len(convs) - 1) * len(said[-1][1].encode()) if said else 0
+    return [
+        (min(convs), len(said), min(members[said[:-1]]) if said else None, len(convs), children[said], leaves[said], saved[said],
+         sha256(",".join(str(c) for c in sorted(convs) if len(rebuilt[c]) == len(said))))
+        for said, convs in members.items()
+    ]
+
+
+def resampled(rows, target, percent, longest, buckets, min_words=20, seed=2024):
+    """(doc_id, n_features, weight, score, rank) of a draw towards ``target``."""
+
+    def features(text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text or ""))
+        runs = [" ".join(words[k : k + n]) for n in range(1, longest + 1) for k in range(len(words) - n + 1)]
+        return len(words), [zlib.crc32(r.encode()) % buckets for r in runs]
+
+    docs = [(i, *features(t)) for i, t in rows]
+    s, t = Counter(b for _, _, f in docs for b in f), Counter(b for x in target for b in features(x)[1])
+    all_s, all_t = s.total() + buckets, t.total() + buckets
+    gain = [math.floor(1000 * math.log((t[b] + 1) * all_s / ((s[b] + 1) * all_t))) for b in range(buckets)]
+    scored = []
+    for i, n_words, f in docs:
+        u = (int(sha256(f"{seed}:{i}")[:8], 16) + 0.5) / 2**32
+        weight = sum(gain[b] for b in f)
+        scored.append((i, n_words, len(f), weight, weight + math.floor(-1000 * math.log(-math.log(u)))))
+    enough = sorted((-d[4], d[0]) for d in scored if d[1] >= min_words)
+    rank = {i: k + 1 for k, (_, i) in enumerate(enough[: len(enough) * percent // 100])}
+    return [(i, n, weight, score, rank.get(i)) for i, _, n, weight, score in scored]
