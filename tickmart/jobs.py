@@ -20,6 +20,8 @@ from tickmart.plans import feed as FD
 from tickmart.plans import marts as MA
 from tickmart.plans import models as MO
 from tickmart.plans import pipelines as PL
+from tickmart.plans.rollup import HourlyRollup
+from tickmart.plans.scheduled import run_scheduled
 from tickmart.session import new_work_dir
 from tickmart.sources import payloads as P
 from tickmart.sources.tables import Tables
@@ -329,6 +331,14 @@ def fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return PL.fact_load_store(mart, t.price_landing)
 
 
+def fact_hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly totals of each item after every landed price run has been loaded."""
+    mart, t = _mart(spark, base_dir, "fact_hourly_rollup")
+    rollup = HourlyRollup(mart)
+    rollup.load(t.price_landing)
+    return rollup.read()
+
+
 def mart_load(spark: SparkSession, base_dir: str) -> DataFrame:
     mart, t = _mart(spark, base_dir, "mart_load")
     try:
@@ -342,6 +352,12 @@ def full_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return PL.full_run(mart, t.catalog_payloads, t.price_payloads)
 
 
+def scheduled_mart_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of each landed catalog run and price fetch in a mart kept by a scheduled job."""
+    mart, t = _mart(spark, base_dir, "scheduled_mart_runs")
+    return run_scheduled(mart, t.catalog_payloads, t.price_payloads)
+
+
 def mart_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     mart, t = _mart(spark, base_dir, "mart_backfill")
     return PL.mart_backfill(mart, t.catalog_payloads, t.price_landing)

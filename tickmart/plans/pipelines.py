@@ -11,6 +11,7 @@ grown would be recomputed against the new contents.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,11 @@ from tickmart.sources import payloads as P
 from tickmart.session import cut
 
 M = schemas.MEASURES
-
+# What became of each catalog run and price fetch, and how the mart stood before the job run that took it in.
+LEDGER = schemas.columns(
+    "feed string, loaded_at timestamp_ntz, status string, n_closed bigint, n_opened bigint, n_facts bigint, n_unmatched bigint, "
+    "n_payloads bigint, job bigint, dim_before bigint, id_before bigint"
+)
 
 
 def _scalar(df: DataFrame):
@@ -120,8 +125,44 @@ class Mart:
         self.location = location.rstrip("/")
         self.labels = labels
         self.grain = WINDOW if any_label else LABELLED_WINDOW
-        self.dim_table = SnapshotTable(spark, f"{self.location}/dim_items", schemas.ITEM_VERSIONS)
-        self.facts = FactTable(spark, f"{self.location}/fact_prices")
+        self.in_force = SnapshotTable(spark, f"{self.location}/in_force", schemas.columns("folder string"))
+        known = self.in_force.read()
+        self._open(known.first()[0] if known is not None else "")
+
+    def _open(self, folder: str) -> None:
+        self.tables = self.location + folder
+        self.dim_table = SnapshotTable(self.spark, f"{self.tables}/dim_items", schemas.ITEM_VERSIONS)
+        self.facts = FactTable(self.spark, f"{self.tables}/fact_prices")
+        self.ledger = SnapshotTable(self.spark, f"{self.tables}/ledger", LEDGER)
+
+    def replace(self, dim: DataFrame, facts: DataFrame) -> None:
+        """Store both tables anew and switch every later reader to them at once.
+
+        What was merged and recorded so far stays known. The old tables are never read again.
+        """
+        folder, label = f"/tables-{uuid.uuid4().hex[:8]}", self.dim_table.latest_label()
+        new = Mart.__new__(Mart)
+        new.spark, new.location = self.spark, self.location
+        new._open(folder)
+        new.dim_table.write(dim, label)
+        make_dirs(self.spark, f"{new.tables}/loaded/{label}")
+        new.facts.bootstrap(facts)
+        new.facts.give_out(self.facts.max_id())
+        if self.facts.first_kept is not None:
+            new.facts.drop_dates_before(self.facts.first_kept)
+        if (known := self.ledger.read()) is not None:
+            new.ledger.write(known.withColumns({c: F.lit(None).cast("bigint") for c in ("dim_before", "id_before")}), new.state())
+        self.in_force.write(self.spark.createDataFrame([(folder,)], self.in_force.schema))
+        self._open(folder)
+
+    def state(self) -> str:
+        """The dimension version and the last fact id as they are now, as a label."""
+        return f"D{self.dim_table.versions()[-1]}F{self.facts.max_id()}"
+
+    def refused_fetches(self) -> DataFrame:
+        """Times of the price fetches that were refused for good."""
+        known = self.ledger.read_or(self.spark.createDataFrame([], LEDGER))
+        return known.where("feed = 'prices' AND status = 'rejected'").select("loaded_at")
 
     def dim(self) -> DataFrame | None:
         return self.dim_table.read()
@@ -140,7 +181,7 @@ class Mart:
         until, label = self.merged_until(), self.dim_table.latest_label()
         if until is None:
             return payloads
-        stopped = label.endswith("P") and not exists(self.spark, f"{self.location}/loaded/{label}")
+        stopped = label.endswith("P") and not exists(self.spark, f"{self.tables}/loaded/{label}")
         return payloads.where(F.col("loaded_at") >= ntz(until) if stopped else F.col("loaded_at") > ntz(until))
 
     def store_dim(self, dim: DataFrame, until: dt.datetime) -> None:
@@ -152,7 +193,7 @@ class Mart:
         label = until.strftime(self.RUN_LABEL) + "P"
         self.dim_table.write(dim, label)
         added = self.append(facts)
-        make_dirs(self.spark, f"{self.location}/loaded/{label}")
+        make_dirs(self.spark, f"{self.tables}/loaded/{label}")
         return added
 
     def new_facts(self, rows: DataFrame, lookup) -> DataFrame:
@@ -238,7 +279,8 @@ def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame)
     The fetch is the earliest with any valid entry after the last run merged into the mart;
     the catalog run is the latest accepted one not after it; both land at the fetch's time. Invalid payloads go
     to quarantine. A fetch with a volume that does not fit the fact table is refused
-    whole: the mart stays as it was. Returns the facts appended.
+    whole: it is recorded, the tables stay as they were, and the next run goes on with the
+    fetch after it. Returns the facts appended.
     """
     spark = mart.spark
     loc = mart.location
@@ -247,13 +289,15 @@ def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame)
     quarantine(spark, f"{loc}/quarantine_prices", P.quarantine_prices(parsed_prices))
     quarantine(spark, f"{loc}/quarantine_catalog", P.quarantine_catalog(parsed_catalog))
 
-    entries = mart.later_runs(P.price_entries(parsed_prices))
+    entries = mart.later_runs(P.price_entries(parsed_prices)).join(mart.refused_fetches(), "loaded_at", "left_anti")
     run_ts = _scalar(entries.select(F.min("loaded_at")))
     if run_ts is None:
         return spark.createDataFrame([], schemas.PRICE_FACTS)
     t = ntz(run_ts)
     fetch = entries.where(F.col("loaded_at") == t)
     if not C.check_int_range(fetch).isEmpty():
+        refused = fetch.select(F.lit("prices").alias("feed"), "loaded_at", F.lit("rejected").alias("status")).distinct()
+        mart.ledger.write(mart.ledger.read_or(spark.createDataFrame([], LEDGER)).unionByName(refused, allowMissingColumns=True))
         return spark.createDataFrame([], schemas.PRICE_FACTS)
 
     dim = mart.dim()

@@ -223,10 +223,14 @@ class FactTable:
 
     def max_id(self) -> int:
         """The largest fact id given out, from the record each load leaves."""
-        if given := list_dirs(self.spark, f"{self.home}-ids"):
+        if given := list_dirs(self.spark, f"{self.root}-ids"):
             return max(map(int, given))
         return max(self.read().agg(F.max("price_5m_id")).first()[0] or 0, 0)
 
+    def give_out(self, last_id: int) -> None:
+        """Record that ids up to ``last_id`` are taken, whether stored or not."""
+        make_dirs(self.spark, f"{self.root}-ids/{last_id}")
+
     def _insert(self, facts: DataFrame) -> None:
         rows = facts.select(*schemas.FACT_COLUMNS).withColumn(self.PARTITION, F.to_date("ts"))
         if self.first_kept is not None:
@@ -243,7 +247,7 @@ class FactTable:
         largest, dates = facts.agg(F.max("price_5m_id"), F.collect_set(F.to_date("ts"))).first()
         if dates:
             fresh = facts.join(self.read_dates(dates).select(*grain), grain, "left_anti")
-            make_dirs(self.spark, f"{self.home}-ids/{max(largest, before)}")  # a failed load may leave a gap, never a repeated id
+            self.give_out(max(largest, before))  # a failed load may leave a gap, never a repeated id
             self._insert(fresh)
         return self.read_dates(dates).where(F.col("price_5m_id") > before)
 
@@ -263,28 +267,29 @@ class FactTable:
         self._record(self.folder)
         return self._drop_expired()
 
-    def compact(self) -> None:
-        """Rewrite the rows unchanged into few files per date, sized by bytes, in a new folder.
+    def _rewrite(self, rows: DataFrame, last_id: int) -> None:
+        """Write ``rows`` into few files per date, sized by bytes, in a new folder.
 
         Readers stay on the old folder until the new one is complete and recorded.
         """
         folder = f"-compacted-{uuid.uuid4().hex[:8]}"
-        (
-            self.spark.table(self.name).hint("rebalance", self.PARTITION)
-            .write.mode("errorifexists").partitionBy(self.PARTITION).parquet(self.home + folder)
-        )
+        rows.hint("rebalance", self.PARTITION).write.mode("errorifexists").partitionBy(self.PARTITION).parquet(self.home + folder)
+        make_dirs(self.spark, f"{self.home}{folder}-ids/{last_id}")
         self._record(folder)
         self._open(folder)
 
+    def compact(self) -> None:
+        """Rewrite the many small files of single loads; no row changes."""
+        self._rewrite(self.spark.table(self.name), self.max_id())
+
+    def rewind(self, last_id: int) -> None:
+        """Drop the facts after ``last_id``; the next ones are numbered from there. Copies the table once."""
+        self._rewrite(self.spark.table(self.name).where(F.col("price_5m_id") <= last_id), last_id)
+
     def bootstrap(self, facts: DataFrame) -> None:
         """Load an existing fact history as it is (ids and labels kept)."""
         self._insert(facts)
 
-    def file_count(self) -> dict[str, int]:
-        """Files per date partition, from the file listing of the current location."""
-        df = self.spark.table(self.name).select(F.input_file_name().alias("f"), self.PARTITION)
-        return {str(r[0]): r[1] for r in df.groupBy(self.PARTITION).agg(F.count_distinct("f")).collect()}
-
 
 def quarantine(spark: SparkSession, root: str, rejected: DataFrame) -> None:
     """Append refused payloads (with their reason), keyed so a rerun adds nothing."""

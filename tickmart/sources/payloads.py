@@ -276,10 +276,6 @@ def quarantine_prices(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason") != "ok").select("batch_id", "loaded_at", "body", "reason")
 
 
-def is_ok(reason: Column) -> Column:
-    return reason == "ok"
-
-
 # ---------------------------------------------------------------- equivalent SQL
 # Independent statements of the same results over the landed tables, for tests.
 
