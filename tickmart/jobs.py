@@ -16,10 +16,13 @@ from tickmart.operators import dimension as D
 from tickmart.operators import facts as FA
 from tickmart.operators import keys as K
 from tickmart.plans import approx as AP
+from tickmart.plans import drift as DR
 from tickmart.plans import feed as FD
+from tickmart.plans import market as MK
 from tickmart.plans import marts as MA
 from tickmart.plans import models as MO
 from tickmart.plans import pipelines as PL
+from tickmart.plans import repair
 from tickmart.plans.rollup import HourlyRollup
 from tickmart.plans.scheduled import run_scheduled
 from tickmart.session import new_work_dir
@@ -287,6 +290,25 @@ def item_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return MA.item_name_collisions(_t(spark, base_dir).item_versions)
 
 
+def market_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MK.market_price_index(_t(spark, base_dir).price_facts)
+
+
+def flip_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return MK.flip_backtest(t.price_facts, t.item_versions)
+
+
+def payload_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return DR.payload_field_profile(t.catalog_payloads, t.price_payloads)
+
+
+def dim_version_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return DR.dim_version_churn(t.catalog_payloads, t.item_versions)
+
+
 # ---------------------------------------------------------------- writing jobs
 #
 # These copy nothing back into ``base_dir``: each run works in a fresh folder
@@ -339,6 +361,12 @@ def fact_hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollup.read()
 
 
+def mart_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The facts of a mart after its doubled versions, doubled prices and unmatched prices are mended."""
+    mart, _ = _mart(spark, base_dir, "mart_repair")
+    return repair.mart_repair(mart)
+
+
 def mart_load(spark: SparkSession, base_dir: str) -> DataFrame:
     mart, t = _mart(spark, base_dir, "mart_load")
     try:
