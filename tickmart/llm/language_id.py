@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmart.llm.text import KEY, keep_rows, texts
+from tickmart.session import new_work_dir
 
 UNKNOWN = "und"
 PROFILE = 400
@@ -62,7 +63,10 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE, max_docs: int = TRA
     of their ids, or of all if there are fewer.
     """
     per_lang = labelled.groupBy("lang").count().select("lang", F.least(F.lit(1.0), max_docs / F.col("count")).alias("share"))
-    picked = labelled.join(per_lang, "lang").where(
+    # read back, its size is known: texts are not moved to meet a few rows
+    path = f"{new_work_dir(labelled.sparkSession, 'languages')}/shares"
+    per_lang.write.parquet(path)
+    picked = labelled.join(labelled.sparkSession.read.parquet(path), "lang").where(
         F.pmod(F.xxhash64("id_"), F.lit(1_000_000)) < F.col("share") * 1_000_000
     )
 
