@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmart.llm.hashing import Slices, mix
@@ -184,6 +184,11 @@ def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Dat
     return rows.groupBy("family", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
+def set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """An identifier of each set of shingles."""
+    return mix(np.array([mix(s).sum(dtype="u8") for s in sets], "u8")).view("i8")
+
+
 def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """Per row of ``docs``: ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -196,31 +201,31 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sets = [shingles(t, words) for t in b["text"].to_pylist()]
-            ids = mix(np.array([mix(s).sum(dtype="u8") for s in sets], "u8")).view("i8")
-            parts = [signatures(s, percent, common).view("i8") for s in sets]
-            ends = np.cumsum([0, *map(len, parts)], dtype="i4")
             sizes = np.array([len(s) for s in sets])
             yield pa.RecordBatch.from_arrays(
-                [
-                    b["doc_id"], b["id_"], b["text_key"], pa.array(sizes), pa.array(ids, mask=sizes == 0),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "i8"), *parts]))),
-                ],
-                ["doc_id", *KEY, "n_shingles", "set_id", "parts"],
+                [b["doc_id"], b["id_"], b["text_key"], pa.array(sizes), pa.array(set_ids(sets), mask=sizes == 0)],
+                ["doc_id", *KEY, "n_shingles", "set_id"],
             )
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            sets = [s for t in b["text"].to_pylist() if len(s := shingles(t, words))]
+            parts = [signatures(s, percent, common).view("i8") for s in sets]
+            owners = np.repeat(set_ids(sets), [len(p) for p in parts])
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate([np.zeros(0, "i8"), *parts]))], ["set_id", "part"])
+
     rows = texts(docs)
     common = common_shingles(rows, words)
     kind = rows.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, id_ bigint, text_key bigint, n_shingles bigint, set_id bigint"
-    path = f"{new_work_dir(docs.sparkSession, 'near-copies')}/described"
-    rows.mapInArrow(describe, f"{columns}, parts array<bigint>").write.parquet(path)
-    described = docs.sparkSession.read.parquet(path)
-
-    # sets that share a part hang together by the smallest of them; parts are moved once for both uses
-    parts = described.select("set_id", F.explode_outer("parts").alias("part"))
-    parts = parts.where("part IS NOT NULL AND set_id IS NOT NULL").repartition("part")
-    least = parts.groupBy("part").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most")).where("b <> most")
-    families = components(parts.join(least.drop("most"), "part").select(F.col("set_id").alias("a"), "b"))
+    work = new_work_dir(docs.sparkSession, "near-copies")
+    rows.mapInArrow(describe, columns).write.parquet(f"{work}/described")
+    described = docs.sparkSession.read.parquet(f"{work}/described")
+
+    # sets that share a part hang together by the smallest of them; parts are moved once and never stored
+    parts = rows.select("text").mapInArrow(split, "set_id bigint, part bigint")
+    least = F.min("set_id").over(Window.partitionBy("part"))
+    families = components(parts.select(F.col("set_id").alias("a"), least.alias("b")))
     families = cut(families.toDF("set_id", "family"))
 
     blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -228,6 +233,8 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     members = families.join(blocks, "family").join(sets, "set_id").select(
         "first.*", "set_id", "family", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block")
     )
+    members.write.parquet(f"{work}/members")  # read back, its size is known: while it is small, texts stay where they are
+    members = docs.sparkSession.read.parquet(f"{work}/members")
     joined = components(_links(docs, members, words, percent)).toDF("set_id", "component")
     labels = sets.select("set_id", F.col("first.id_").alias("least")).join(joined, "set_id", "left")
     labels = cut(labels.select("set_id", "least", F.coalesce("component", "set_id").alias("component")))
