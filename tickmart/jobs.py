@@ -371,7 +371,9 @@ def mart_load(spark: SparkSession, base_dir: str) -> DataFrame:
     mart, t = _mart(spark, base_dir, "mart_load")
     try:
         return PL.mart_load(mart, t.catalog_payloads, t.price_landing)
-    except C.IntegrityError:
+    except C.IntegrityError as e:
+        if not set(e.failed) <= {"oversize_volume", "duplicate_active_version"}:  # these two refuse the run, others are faults
+            raise
         return spark.createDataFrame([], PL.schemas.PRICE_FACTS)
 
 

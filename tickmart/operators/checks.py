@@ -107,7 +107,14 @@ def check_int_range(landing: DataFrame) -> DataFrame:
 
 
 class IntegrityError(RuntimeError):
-    """Raised when a load would break a declared rule; nothing is written."""
+    """Raised when a load would break a declared rule; nothing is written.
+
+    ``failed`` names the checks that found violations.
+    """
+
+    def __init__(self, message: str, failed: list[str] | None = None):
+        super().__init__(message)
+        self.failed = failed or []
 
 
 def assert_clean(**violations: DataFrame) -> None:
@@ -118,7 +125,7 @@ def assert_clean(**violations: DataFrame) -> None:
     """
     failed = [name for name, df in violations.items() if df.limit(1).count() > 0]
     if failed:
-        raise IntegrityError("integrity checks failed: " + ", ".join(failed))
+        raise IntegrityError("integrity checks failed: " + ", ".join(failed), failed)
 
 
 def nonzero_nulls(counts: DataFrame) -> DataFrame:

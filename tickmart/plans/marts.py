@@ -238,7 +238,7 @@ def price_volatility(facts: DataFrame) -> DataFrame:
         F.col("avg_high_price").isNotNull() & F.col("avg_low_price").isNotNull()
     ).select("item_src_id", "ts", F.to_date("ts").alias("day"), _mid().alias("mid"))
     w = Window.partitionBy("item_src_id", "day").orderBy("ts")
-    ret = F.ln(F.col("mid") / F.lag("mid").over(w))
+    ret = F.ln(F.try_divide("mid", F.lag("mid").over(w)))
     r = rows.withColumn("_r", ret)
     return r.groupBy("item_src_id", "day").agg(
         F.count("_r").alias("n_returns"),

@@ -60,7 +60,7 @@ def price_forecast_next_window(facts: DataFrame, cutoff: Column | None = None) -
         F.col("avg_high_price").isNotNull() & F.col("avg_low_price").isNotNull()
     ).select("item_src_id", "ts", _mid().alias("mid")).where(F.col("mid") > 0)
     if cutoff is None:
-        cutoff = base.select(F.date_trunc("day", F.max("ts")).cast("timestamp_ntz")).scalar()
+        cutoff = facts.select(F.date_trunc("day", F.max("ts")).cast("timestamp_ntz")).scalar()
     hist = _with_history(base).where(F.col("_m1").isNotNull())
     grid = [(s, b) for s in SPANS for b in BLENDS]
     train = hist.where(F.col("ts") < cutoff)

@@ -160,7 +160,7 @@ class Mart:
         return f"D{self.dim_table.versions()[-1]}F{self.facts.max_id()}"
 
     def refused_fetches(self) -> DataFrame:
-        """Times of the price fetches that were refused for good."""
+        """Times of the price fetches that were refused."""
         known = self.ledger.read_or(self.spark.createDataFrame([], LEDGER))
         return known.where("feed = 'prices' AND status = 'rejected'").select("loaded_at")
 
@@ -289,7 +289,10 @@ def full_run(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataFrame)
     quarantine(spark, f"{loc}/quarantine_prices", P.quarantine_prices(parsed_prices))
     quarantine(spark, f"{loc}/quarantine_catalog", P.quarantine_catalog(parsed_catalog))
 
-    entries = mart.later_runs(P.price_entries(parsed_prices)).join(mart.refused_fetches(), "loaded_at", "left_anti")
+    entries = mart.later_runs(P.price_entries(parsed_prices))
+    # passed over as long as it does not fit: a fetch that is delivered anew may
+    refused = FA.oversize_runs(entries, "loaded_at").join(mart.refused_fetches(), "loaded_at", "left_semi")
+    entries = entries.join(refused, "loaded_at", "left_anti")
     run_ts = _scalar(entries.select(F.min("loaded_at")))
     if run_ts is None:
         return spark.createDataFrame([], schemas.PRICE_FACTS)
