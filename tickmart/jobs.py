@@ -15,6 +15,7 @@ from tickmart.operators import checks as C
 from tickmart.operators import dimension as D
 from tickmart.operators import facts as FA
 from tickmart.operators import keys as K
+from tickmart.plans import anomalies as AN
 from tickmart.plans import approx as AP
 from tickmart.plans import drift as DR
 from tickmart.plans import feed as FD
@@ -432,4 +433,4 @@ def item_price_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return MO.price_anomaly_scores(t.price_facts, t.item_versions)
+    return AN.price_anomaly_scores(t.price_facts, t.item_versions)

@@ -1,4 +1,4 @@
-"""Models trained on stored prices: next-window forecast, item clusters, anomaly scores.
+"""Models trained on stored prices: next-window forecast and item clusters.
 
 Training statistics are distributed aggregations; only model parameters (a few
 numbers, or k centroids) reach the driver.
@@ -13,8 +13,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmart import schemas
-from tickmart.operators.facts import price_rows
 from tickmart.plans.marts import _vol, first_inserted
 from tickmart.session import cut
 
@@ -158,43 +156,3 @@ def item_price_clusters(facts: DataFrame, k: int = 8, seed: int = 7) -> DataFram
             break
         centers = new_centers
     return _assign(feats, centers)
-
-
-# ---------------------------------------------------------------- anomalies
-
-
-def price_anomaly_scores(facts: DataFrame, dim: DataFrame, quantile: float = 0.995) -> DataFrame:
-    """Score each stored price against its item's own robust price profile.
-
-    Per item, the median and median absolute deviation of log instant-buy and
-    instant-sell prices and of the spread ratio are learned with
-    ``percentile_approx``; a price's score is its largest robust z-score. The
-    suspicious threshold is the ``quantile`` of all scores, so it adapts to the
-    data instead of being fixed. Items on the unknown member are scored by item
-    id like the rest; ``ge_limit`` of the linked version is reported for triage.
-    """
-    rows = price_rows(facts).select(
-        "price_5m_id", "item_src_id", "item_surr_id", "ts",
-        F.ln(F.col("avg_high_price").cast("double")).alias("lh"),
-        F.ln(F.col("avg_low_price").cast("double")).alias("ll"),
-        F.try_divide((F.col("avg_high_price") - F.col("avg_low_price")).cast("double"), _mid()).alias("sr"),
-    )
-    feats = ["lh", "ll", "sr"]
-    med = rows.groupBy("item_src_id").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"med_{c}") for c in feats])
-    dev = rows.join(med, "item_src_id").select(
-        "*", *[F.abs(F.col(c) - F.col(f"med_{c}")).alias(f"ad_{c}") for c in feats]
-    )
-    mad = dev.groupBy("item_src_id").agg(*[F.percentile_approx(f"ad_{c}", 0.5, 1000).alias(f"mad_{c}") for c in feats])
-    z = dev.join(mad, "item_src_id").select(
-        "price_5m_id", "item_src_id", "item_surr_id", "ts",
-        *[F.try_divide(F.col(f"ad_{c}"), F.greatest(F.col(f"mad_{c}") * 1.4826, F.lit(1e-6))).alias(f"z_{c}")
-          for c in feats],
-    )
-    scored = z.withColumn("score", F.greatest(*[F.coalesce(F.col(f"z_{c}"), F.lit(0.0)) for c in feats]))
-    threshold = scored.select(F.percentile_approx("score", quantile, 10000)).scalar()
-    lim = dim.select("item_surr_id", "ge_limit").dropDuplicates(["item_surr_id"])
-    return scored.join(lim, "item_surr_id", "left").select(
-        "price_5m_id", "item_src_id", "ts", "score",
-        (F.col("score") > threshold).alias("is_suspicious"),
-        F.when(F.col("item_surr_id") != schemas.UNKNOWN_SURR_ID, F.col("ge_limit")).alias("ge_limit"),
-    )
