@@ -9,6 +9,8 @@ loads, streams, retention, compaction) put their tables in a fresh folder under
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.operators import checks as C
@@ -17,6 +19,7 @@ from tickmart.operators import facts as FA
 from tickmart.operators import keys as K
 from tickmart.plans import anomalies as AN
 from tickmart.plans import approx as AP
+from tickmart.plans import corrections as CO
 from tickmart.plans import drift as DR
 from tickmart.plans import feed as FD
 from tickmart.plans import market as MK
@@ -316,9 +319,9 @@ def dim_version_churn(spark: SparkSession, base_dir: str) -> DataFrame:
 # under ``spark.checkpoint.dir`` and returns what it stored.
 
 
-def _mart(spark: SparkSession, base_dir: str, name: str, facts: bool = True) -> tuple[PL.Mart, Tables]:
+def _mart(spark: SparkSession, base_dir: str, name: str, facts: bool = True, **options) -> tuple[PL.Mart, Tables]:
     t = _t(spark, base_dir)
-    mart = PL.Mart(spark, new_work_dir(spark, name))
+    mart = PL.Mart(spark, new_work_dir(spark, name), **options)
     mart.bootstrap(dim=t.item_versions, facts=t.price_facts if facts else None)
     return mart, t
 
@@ -354,6 +357,24 @@ def fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return PL.fact_load_store(mart, t.price_landing)
 
 
+def fact_load_relabelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landed runs under a new entity label; windows stored under the old one are not stored again."""
+    mart, t = _mart(spark, base_dir, "fact_load_relabelled", any_label=True, labels=("stg_market", "stg_prices_5m"))
+    return PL.fact_load_store(mart, t.price_landing)
+
+
+def fact_apply_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored prices that the source corrected later, with the numbers before and after."""
+    mart, t = _mart(spark, base_dir, "fact_apply_corrections")
+    return CO.apply_corrections(mart, t.price_landing)
+
+
+def mart_rollback(spark: SparkSession, base_dir: str, since: dt.datetime = dt.datetime(2026, 3, 9, 10)) -> DataFrame:
+    """What undoing every load since a bad one changes in the mart."""
+    mart, _ = _mart(spark, base_dir, "mart_rollback")
+    return CO.rollback(mart, since)
+
+
 def fact_hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly totals of each item after every landed price run has been loaded."""
     mart, t = _mart(spark, base_dir, "fact_hourly_rollup")

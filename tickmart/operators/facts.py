@@ -329,6 +329,11 @@ FROM win LEFT JOIN act ON act.item_src_id = win.item_id
 WHERE rn = 1
 """
 
+# the same load under another entity label, with a window stored once whatever its labels
+FACT_LOAD_RELABELLED_SQL = FACT_LOAD_SQL.replace(
+    "\n                    AND f.source_system = 'stg_market' AND f.source_entity = 'stg_5m_prices'", ""
+).replace("'stg_5m_prices'", "'stg_prices_5m'")
+
 FACT_WITH_VERSION_SQL = """
 SELECT f.price_5m_id, f.item_src_id, f.ts, f.item_surr_id, f.avg_high_price, f.avg_low_price,
        f.high_price_volume, f.low_price_volume, d.item_name, d.is_member, d.ge_limit, d.start_dt AS version_start

@@ -135,12 +135,15 @@ class Mart:
         self.facts = FactTable(self.spark, f"{self.tables}/fact_prices")
         self.ledger = SnapshotTable(self.spark, f"{self.tables}/ledger", LEDGER)
 
-    def replace(self, dim: DataFrame, facts: DataFrame) -> None:
+    def replace(self, dim: DataFrame, facts: DataFrame, back_to: dt.datetime | None = None) -> None:
         """Store both tables anew and switch every later reader to them at once.
 
-        What was merged and recorded so far stays known. The old tables are never read again.
+        What was merged and recorded so far stays known, but for runs at or after ``back_to``. The
+        old tables are never read again.
         """
         folder, label = f"/tables-{uuid.uuid4().hex[:8]}", self.dim_table.latest_label()
+        if back_to is not None and label and self.merged_until() >= back_to:
+            label = (back_to - dt.timedelta(microseconds=1)).strftime(self.RUN_LABEL)
         new = Mart.__new__(Mart)
         new.spark, new.location = self.spark, self.location
         new._open(folder)
@@ -151,6 +154,7 @@ class Mart:
         if self.facts.first_kept is not None:
             new.facts.drop_dates_before(self.facts.first_kept)
         if (known := self.ledger.read()) is not None:
+            known = known if back_to is None else known.where(F.col("loaded_at") < ntz(back_to))
             new.ledger.write(known.withColumns({c: F.lit(None).cast("bigint") for c in ("dim_before", "id_before")}), new.state())
         self.in_force.write(self.spark.createDataFrame([(folder,)], self.in_force.schema))
         self._open(folder)

@@ -278,6 +278,10 @@ class FactTable:
         self._record(folder)
         self._open(folder)
 
+    def replace(self, facts: DataFrame) -> None:
+        """Store ``facts`` in place of all that is stored; ids given out stay taken."""
+        self._rewrite(facts.withColumn(self.PARTITION, F.to_date("ts")), self.max_id())
+
     def compact(self) -> None:
         """Rewrite the many small files of single loads; no row changes."""
         self._rewrite(self.spark.table(self.name), self.max_id())
