@@ -271,3 +271,28 @@ def test_pipeline_stages_keep_columns_and_good_documents(spark, folder, rows):
     assert kept["exact_dedup"] == {g[0] for g in brute.exact_groups(rows) if g[3]}
     assert kept["near_dedup"] == {i for i, _, c in groups if i == c}
     assert kept["decontaminate"] == {c[0] for c in brute.contamination(rows, BENCHMARK) if not c[5]}
+
+
+def test_passages_on_both_sides_of_the_shortest_repeat(spark):
+    rnd = random.Random(12)
+
+    def noise(n):
+        return "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz     ", k=n))
+
+    rows = []
+    for size in (300, 399, 400, 401, 800):
+        passage = noise(size)
+        rows += [(len(rows) + k, f"<{k}{noise(500)}{k}{passage}{k}{noise(500)}>") for k in range(3)]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    check(found.withColumn("kept", F.sha2("kept", 256)), brute.remove_repeats(rows))
+    assert [r["n_removed"] for r in found.orderBy("doc_id").collect()] == [n for n in (0, 0, 400, 401, 800) for _ in range(3)]
+
+
+def test_a_passage_that_lies_where_a_very_long_text_is_cut(spark):
+    rnd = random.Random(13)
+    text = "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz     ", k=1_300_000))
+    rows = [(1, text)]
+    for k, at in enumerate(range(2**20 - 2250, 2**20 + 3000, 1000)):  # passages before, across and after the first MiB
+        rows.append((k + 2, f"{k}{text[at : at + 500]}{k}"))
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    check(found.withColumn("kept", F.sha2("kept", 256)), brute.remove_repeats(rows))
