@@ -22,6 +22,7 @@ from tickmart.plans import approx as AP
 from tickmart.plans import corrections as CO
 from tickmart.plans import drift as DR
 from tickmart.plans import feed as FD
+from tickmart.plans import flipping as FL
 from tickmart.plans import market as MK
 from tickmart.plans import marts as MA
 from tickmart.plans import models as MO
@@ -303,6 +304,30 @@ def flip_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return MK.flip_backtest(t.price_facts, t.item_versions)
 
 
+def flip_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return FL.flip_board(t.price_facts, t.item_versions)
+
+
+def flip_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return FL.flip_plan(t.price_facts, t.item_versions)
+
+
+def buy_limit_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return FL.buy_limit_coverage(t.price_facts, t.item_versions)
+
+
+def item_liquidity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FL.item_liquidity_daily(_t(spark, base_dir).price_facts)
+
+
+def limit_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return FL.limit_change_impact(t.price_facts, t.item_versions)
+
+
 def payload_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return DR.payload_field_profile(t.catalog_payloads, t.price_payloads)

@@ -36,15 +36,19 @@ def market_price_index(facts: DataFrame) -> DataFrame:
     return links.select("day", (100 * F.product(F.coalesce("link", F.lit(1.0))).over(so_far)).alias("index_value"), "n_items")
 
 
-def _block(ts: Column) -> Column:
+def block_start(ts: Column) -> Column:
     """Start of the block of ``BLOCK_HOURS`` hours, counted from midnight, that holds ``ts``."""
     return F.timestamp_add("HOUR", F.floor(F.hour(ts) / BLOCK_HOURS) * BLOCK_HOURS, F.to_date(ts).cast("timestamp_ntz"))
 
 
+def first_with_version(facts: DataFrame) -> DataFrame:
+    """The first-inserted row of each item and window, with the version it links to."""
+    rows = facts.groupBy("item_src_id", "ts").agg(F.min(F.struct("price_5m_id", "item_surr_id", *schemas.MEASURES)).alias("f"))
+    return rows.select("item_src_id", "ts", "f.*")
+
+
 def block_prices(facts: DataFrame) -> DataFrame:
     """Per item and four-hour block: volume and mean price of each side, and the version its latest window links to."""
-    rows = facts.groupBy("item_src_id", "ts").agg(F.min(F.struct("price_5m_id", "item_surr_id", *schemas.MEASURES)).alias("f"))
-    rows = rows.select("item_src_id", "ts", "f.*")
     sums = []
     for side in ("high", "low"):
         price, volume = F.col(f"avg_{side}_price"), F.col(f"{side}_price_volume").cast("bigint")
@@ -53,7 +57,7 @@ def block_prices(facts: DataFrame) -> DataFrame:
             F.sum(F.when(traded, volume)).alias(f"{side}_volume"),
             F.sum(F.when(traded, price.cast("decimal(19,0)") * volume.cast("decimal(10,0)"))).alias(f"{side}_value"),
         ]
-    blocks = rows.groupBy("item_src_id", _block(F.col("ts")).alias("block_start")).agg(F.max_by("item_surr_id", "ts").alias("item_surr_id"), *sums)
+    blocks = first_with_version(facts).groupBy("item_src_id", block_start(F.col("ts")).alias("block_start")).agg(F.max_by("item_surr_id", "ts").alias("item_surr_id"), *sums)
     prices = [F.expr(f"{s}_value div {s}_volume").alias(f"{s}_price") for s in ("high", "low")]
     return blocks.select("item_src_id", "block_start", "item_surr_id", "high_volume", "low_volume", *prices)
 
