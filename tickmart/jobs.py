@@ -22,6 +22,7 @@ from tickmart.plans import approx as AP
 from tickmart.plans import corrections as CO
 from tickmart.plans import drift as DR
 from tickmart.plans import feed as FD
+from tickmart.plans import flip_model as FM
 from tickmart.plans import flipping as FL
 from tickmart.plans import market as MK
 from tickmart.plans import marts as MA
@@ -328,6 +329,10 @@ def limit_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return FL.limit_change_impact(t.price_facts, t.item_versions)
 
 
+def flip_success_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FM.flip_success_model(_t(spark, base_dir).price_facts)
+
+
 def payload_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return DR.payload_field_profile(t.catalog_payloads, t.price_payloads)
