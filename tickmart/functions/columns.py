@@ -56,3 +56,8 @@ def fits_int(c: Column) -> Column:
 
 def asc_nulls_last(cols: Iterable[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
+
+
+def log_odds(model, features: Iterable[str]) -> Column:
+    """A trained logistic regression as an expression, so that scoring needs no vectors and no function calls."""
+    return sum((F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, features, strict=True)), F.lit(float(model.intercept)))

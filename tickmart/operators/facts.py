@@ -41,6 +41,12 @@ def stored_pairs(facts: DataFrame, labels: tuple[str, str] | None = None) -> Dat
     return price_rows(facts, labels).select(F.col("item_src_id").alias("item_id"), "ts")
 
 
+def stored_within(facts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Facts of the time span that ``prices`` cover; the scan skips files of other times."""
+    first, last = (prices.select(f("ts")).scalar() for f in (F.min, F.max))
+    return facts.where(F.col("ts").between(first, last))
+
+
 def _nulls_last_key(cols: Sequence[str]) -> list[Column]:
     out = []
     for c in cols:
@@ -118,7 +124,7 @@ def fact_lookup_dimension(prices: DataFrame, dim: DataFrame) -> DataFrame:
 
 def fact_new_rows(landing: DataFrame, facts: DataFrame) -> DataFrame:
     """One landed row per item and window not yet stored; the first write wins."""
-    rows = fact_filter_keys(landing).join(stored_pairs(facts), ["item_id", "ts"], "left_anti")
+    rows = fact_filter_keys(landing).join(stored_pairs(stored_within(facts, landing)), ["item_id", "ts"], "left_anti")
     out = first_by(rows, ["item_id", "ts"], ["loaded_at"], M, ["batch_id"], [])
     return out.select("item_id", "ts", "batch_id", "loaded_at", *M)
 

@@ -84,7 +84,7 @@ def surrogate_keys_for_new_prices(landing: DataFrame, facts: DataFrame) -> DataF
     pairs = (
         fact_ops.fact_filter_keys(landing)
         .select("item_id", "ts").distinct()
-        .join(fact_ops.stored_pairs(facts), ["item_id", "ts"], "left_anti")
+        .join(fact_ops.stored_pairs(fact_ops.stored_within(facts, landing)), ["item_id", "ts"], "left_anti")
     )
     return assign_sequential_ids(
         pairs,

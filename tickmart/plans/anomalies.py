@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart import schemas
+from tickmart.functions.columns import log_odds
 from tickmart.operators.facts import price_rows
 from tickmart.session import cut
 
@@ -109,9 +109,8 @@ def price_anomaly_scores(facts: DataFrame, dim: DataFrame, expected_share: float
     if model is None:
         scored = rows.withColumn("score", F.lit(0.0))
     else:
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_features(rows))
-        odds = F.exp(F.least(vector_to_array("rawPrediction")[1], F.lit(500.0))) * expected_share / (1 - expected_share)
-        scored = model.transform(vectors).withColumn("score", odds / (1 + odds))
+        odds = F.exp(F.least(log_odds(model, FEATURES), F.lit(500.0))) * expected_share / (1 - expected_share)
+        scored = _features(rows).withColumn("score", odds / (1 + odds))
     limits = dim.where(F.col("item_surr_id") != schemas.UNKNOWN_SURR_ID).select("item_surr_id", "ge_limit").dropDuplicates(["item_surr_id"])
     return scored.join(limits, "item_surr_id", "left").select(
         "price_5m_id", "item_src_id", "ts", "score", (F.col("score") > 0.5).alias("is_suspicious"), "ge_limit"

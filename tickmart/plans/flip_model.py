@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmart.functions.columns import ntz
+from tickmart.functions.columns import log_odds, ntz
 from tickmart.plans.market import BLOCK_HOURS, block_prices
 from tickmart.plans.marts import DEFAULT_TAX_BPS, DEFAULT_TAX_CAP, floor_div
 from tickmart.session import cut
 
 FEATURES = ["promised", "realised", "trend", "paid_before"]
 LARGEST_MOVE = 0.5
+PRIOR_FLIPS = 20  # how many flips it takes to outweigh the assumption that features tell nothing
 
 
 def _later(ts: Column, blocks: int) -> Column:
@@ -63,11 +63,11 @@ def flip_success_model(facts: DataFrame, cutoff=None) -> DataFrame:
     known = cut(flips(facts).withColumn("cutoff", cutoff))
     training = known.where(_later(F.col("block_start"), 2) <= F.col("cutoff")).withColumn("label", F.col("paid").cast("double"))
     asked = known.where(F.col("block_start") >= F.col("cutoff"))
-    share = training.agg(F.avg("label")).first()[0]
+    share, n = training.agg(F.avg("label"), F.count("label")).first()
     if share in (None, 0.0, 1.0):
         chance = F.lit(0.5 if share is None else share)
     else:
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        asked = LogisticRegression(regParam=0.001).fit(vectors.transform(training)).transform(vectors.transform(asked))
-        chance = vector_to_array("probability")[1]
+        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
+        model = LogisticRegression(regParam=PRIOR_FLIPS / n).fit(vectors)
+        chance = 1 / (1 + F.exp(-log_odds(model, FEATURES)))
     return asked.select("item_src_id", "block_start", chance.alias("probability"), "paid")
