@@ -40,6 +40,11 @@ def ntz_seconds(ts: Column) -> Column:
     return F.timestamp_diff("SECOND", ntz(EPOCH_NTZ), ts)
 
 
+def on_grid(ts: Column, minutes: int = 5) -> Column:
+    """Whether a time is a whole multiple of ``minutes``, as the feed's windows are."""
+    return F.timestamp_diff("MICROSECOND", ntz(EPOCH_NTZ), ts) % (minutes * 60_000_000) == 0
+
+
 def differs(left: str, right: str, cols: Iterable[str]) -> Column:
     """True when any column differs between two aliases, comparing NULL as a value."""
     cond = None

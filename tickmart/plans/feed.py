@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart import schemas
+from tickmart.functions.columns import on_grid
 from tickmart.operators.facts import fact_filter_keys, stored_pairs
 
 WINDOWS_PER_DAY = 288
@@ -48,9 +49,9 @@ def feed_stall_windows(landing: DataFrame, min_fetches: int = 3) -> DataFrame:
 
 
 def window_coverage(landing: DataFrame) -> DataFrame:
-    """Per calendar day (gaps included), distinct windows landed and windows missing."""
+    """Per calendar day (gaps included), how many of its 288 windows landed and how many are missing."""
     rows = landing.where(F.col("ts").isNotNull())
-    per_day = rows.groupBy(F.to_date("ts").alias("day")).agg(F.count_distinct("ts").alias("n_windows"))
+    per_day = rows.groupBy(F.to_date("ts").alias("day")).agg(F.count_distinct(F.when(on_grid(F.col("ts")), F.col("ts"))).alias("n_windows"))
     days = rows.agg(F.min(F.to_date("ts")).alias("_lo"), F.max(F.to_date("ts")).alias("_hi")).select(
         F.explode(F.sequence("_lo", "_hi")).alias("day")
     )
@@ -107,7 +108,7 @@ WINDOW_COVERAGE_SQL = """
 WITH d AS (
   SELECT CAST(unnest(generate_series(min(CAST(ts AS DATE)), max(CAST(ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
   FROM price_landing WHERE ts IS NOT NULL),
-c AS (SELECT CAST(ts AS DATE) AS day, count(DISTINCT ts) AS n FROM price_landing WHERE ts IS NOT NULL GROUP BY 1)
+c AS (SELECT CAST(ts AS DATE) AS day, count(DISTINCT ts) AS n FROM price_landing WHERE epoch_us(ts) % 300000000 = 0 GROUP BY 1)
 SELECT d.day, coalesce(c.n, 0) AS n_windows, 288 - coalesce(c.n, 0) AS n_missing
 FROM d LEFT JOIN c USING (day)
 """

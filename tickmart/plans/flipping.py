@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart import schemas
-from tickmart.functions.columns import ntz
+from tickmart.functions.columns import ntz, on_grid
 from tickmart.plans.market import block_start, first_with_version
 from tickmart.plans.marts import DEFAULT_TAX_BPS, DEFAULT_TAX_CAP, _vol, first_inserted, floor_div
 
@@ -112,9 +112,8 @@ def buy_limit_coverage(facts: DataFrame, dim: DataFrame) -> DataFrame:
 
 def item_liquidity_daily(facts: DataFrame) -> DataFrame:
     """Per item and day, the share of the day's five-minute windows that traded on both sides, and the item's rank by it."""
-    on_grid = F.col("ts") == F.timestamp_add("MINUTE", F.floor(F.minute("ts") / 5) * 5, F.date_trunc("hour", "ts").cast("timestamp_ntz"))
     both = F.col("avg_high_price").isNotNull() & F.col("avg_low_price").isNotNull()
-    days = first_inserted(facts.where(on_grid)).groupBy("item_src_id", F.to_date("ts").alias("day")).agg(F.count_if(both).alias("n_two_sided"))
+    days = first_inserted(facts.where(on_grid(F.col("ts")))).groupBy("item_src_id", F.to_date("ts").alias("day")).agg(F.count_if(both).alias("n_two_sided"))
     place = F.rank().over(Window.partitionBy("day").orderBy(F.col("n_two_sided").desc()))
     return days.select("item_src_id", "day", "n_two_sided", (F.col("n_two_sided") / WINDOWS_A_DAY).alias("share"), place.cast("bigint").alias("rank"))
 
