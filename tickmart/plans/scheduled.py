@@ -53,6 +53,8 @@ def run_scheduled(mart: Mart, catalog_payloads: DataFrame, price_payloads: DataF
     """
     spark = mart.spark
     mart.bootstrap()
+    if mart.ledger.latest_label() is None:  # where the first job run starts from, should it stop
+        mart.ledger.write(mart.ledger.read_or(spark.createDataFrame([], LEDGER)), mart.state())
     known = mart.ledger.read_or(spark.createDataFrame([], LEDGER))
     landed = cut(_landed(catalog_payloads, price_payloads))
     recorded = known.select(*EVENT, F.col("n_payloads").alias("_n"))
