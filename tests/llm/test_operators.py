@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute
-from tickmart.llm import decontaminate, exact_dedup, language_id, line_dedup, packing, pieces, pii, set_join, suffix_dedup, token_counts, warc
+from tickmart.llm import decontaminate, exact_dedup, language_id, line_dedup, packing, pieces, pii, set_join, suffix_dedup, text, token_counts, warc
 from tickmart.session import new_work_dir
 
 WORDS = "the of and Straße été niño word token Line page 7 x".split()
@@ -147,6 +147,21 @@ def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark, drop):
     assert all(r["more"] == {"k": 1} for r in kept)
 
 
+def test_a_sieve_holds_back_most_rows_that_a_join_would_drop(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("id_"), (F.col("id") * 7).alias("text_key"))
+    left = {r[0] for r in rows.where(text.sieve(rows.where("id_ % 50 = 0"))).select("id_").collect()}
+    assert left >= set(range(0, 20_000, 50)) and len(left) < 2_500
+    assert rows.where(text.sieve(rows.where("false"))).count() == 0
+
+
+def test_only_rows_that_may_be_dropped_are_shuffled(spark):
+    docs = spark.range(5_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id")).alias("text"))
+    kept = text.keep_rows(docs, text.texts(docs).where("doc_id % 100 > 0"))
+    assert sorted(r[0] for r in kept.select("doc_id").collect()) == [k for k in range(5_000) if k % 100]
+    moved = kept._jdf.queryExecution().optimizedPlan().toString().split("Union")[1].split("Join")[0]
+    assert "Filter NOT" in moved  # the rows surely kept pass a filter, not a join
+
+
 def test_repeated_passages(spark, folder, rows):
     want = brute.remove_repeats(rows)
     assert sum(w[3] for w in want) > 6

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmart.llm.hashing import Slices, mix
-from tickmart.llm.text import KEY, NO_ID, keep_one, texts
+from tickmart.llm.text import KEY, NO_ID, keep_one, sieve, texts
 from tickmart.session import cut, new_work_dir
 
 _BLANK = np.zeros(256, bool)
@@ -179,7 +179,7 @@ def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Dat
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = texts(docs).select(*KEY, "text").join(members, KEY).select("set_id", "text", "family", "block", other.alias("other"))
+    rows = texts(docs).select(*KEY, "text").where(sieve(members)).join(members, KEY).select("set_id", "text", "family", "block", other.alias("other"))
     rows = rows.select("set_id", "text", "family", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     return rows.groupBy("family", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
