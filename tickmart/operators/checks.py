@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickmart import schemas
 from tickmart.functions.columns import fits_int
+from tickmart.session import spread
 
 # Columns each table declares NOT NULL.
 DIM_REQUIRED = [
@@ -55,7 +56,7 @@ def key_text(cols: Sequence[str], df: DataFrame) -> Column:
 def repeated_keys(df: DataFrame, check_name: str, cols: Sequence[str]) -> DataFrame:
     """Key values held by more than one row (NULL grouped like a value)."""
     return (
-        df.groupBy(*cols).agg(F.count("*").alias("n_rows"))
+        spread(df.select(*cols), *cols).groupBy(*cols).agg(F.count("*").alias("n_rows"))
         .where("n_rows > 1")
         .select(F.lit(check_name).alias("check_name"), key_text(cols, df).alias("key_text"), "n_rows")
     )
