@@ -90,8 +90,9 @@ def check_foreign_key(facts: DataFrame, dim: DataFrame) -> DataFrame:
 
 def check_fact_grain(facts: DataFrame) -> DataFrame:
     """Item windows stored under more than one lineage pair."""
+    rows = facts.select("item_src_id", "ts", "source_system", "source_entity")
     return (
-        facts.groupBy("item_src_id", "ts")
+        spread(rows, "item_src_id", "ts").groupBy("item_src_id", "ts")
         .agg(
             F.count_distinct(F.struct("source_system", "source_entity")).alias("n_labels"),
             F.count("*").alias("n_rows"),
