@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickmart import schemas
 from tickmart.functions.columns import on_grid
 from tickmart.operators.facts import fact_filter_keys, stored_pairs
+from tickmart.session import spread
 
 WINDOWS_PER_DAY = 288
 
@@ -76,8 +77,11 @@ def late_arrivals(landing: DataFrame, late_after_seconds: int = 900) -> DataFram
 
 def fact_reconcile_landing(landing: DataFrame, facts: DataFrame) -> DataFrame:
     """Per day: landed pairs, landed pairs also stored, stored pairs never landed."""
-    landed = fact_filter_keys(landing).select("item_id", "ts").distinct().withColumn("_l", F.lit(True))
-    stored = stored_pairs(facts).distinct().withColumn("_s", F.lit(True))
+    rows = max(landing.count(), facts.count())
+    landed, stored = (
+        spread(pairs, "item_id", "ts", rows=rows).distinct().withColumn(mark, F.lit(True))
+        for pairs, mark in ((fact_filter_keys(landing).select("item_id", "ts"), "_l"), (stored_pairs(facts), "_s"))
+    )
     both = landed.join(stored, ["item_id", "ts"], "full")
     return both.groupBy(F.to_date("ts").alias("day")).agg(
         F.count_if(F.col("_l").isNotNull()).alias("n_landed"),
