@@ -21,6 +21,7 @@ from tickmart.functions.columns import ntz, ntz_seconds
 from tickmart.operators.dimension import dim_current
 from tickmart.operators import series as S
 from tickmart.operators.facts import price_rows
+from tickmart.session import spread
 
 DEFAULT_TAX_BPS = 200
 DEFAULT_TAX_CAP = 5_000_000
@@ -266,6 +267,7 @@ def price_spike_alerts(facts: DataFrame, n: int = 12, factor: float = 3.0,
         "ts", slice_seconds,
     )
     keys = ["item_src_id", S.SLICE]
+    rows = spread(rows, *keys, rows=facts.count())
     newest_first = S.slice_window(["item_src_id"], F.col("ts").desc())
     tail = rows.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= n).groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("ts", "avg_high_price"))), lambda e: e["avg_high_price"])
