@@ -126,3 +126,10 @@ def test_quoted_price_data_is_no_object(spark):
     body = '{"data":"{\\"1\\":{}}","timestamp":1773619200}'
     got = P.price_payload_validation(payloads(spark, [(1, body, T0), (2, body.replace('"{\\"1\\":{}}"', '{"1":{}}'), T0)]))
     assert {r["batch_id"]: r["reason"] for r in got.collect()} == {1: "no_data", 2: "ok"}
+
+
+def test_price_bodies_are_parsed_once(spark):
+    rows = [(1, price_body(W0, {1: {"avgHighPrice": 5}}), T0), (2, "not json", T0), (3, price_body(W0, {}), T0)]
+    got = P.price_snapshot_flatten(payloads(spark, rows))
+    assert [(r.batch_id, r.item_id, r.avg_high_price) for r in got.collect()] == [(1, 1, 5)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("from_json(StructField(data") == 1
