@@ -187,3 +187,26 @@ def test_loads_read_only_the_stored_dates_they_touch(spark):
     mart = fresh_mart(spark, "test-pruning")
     plan = mart.facts.read_dates([W1.date()])._jdf.queryExecution().toString()
     assert "ts_date" in plan.split("PartitionFilters: ", 1)[1].split("]", 1)[0]
+
+
+def test_each_row_gets_the_version_active_at_its_time_without_being_grouped(spark):
+    versions = spark.createDataFrame(
+        [(10, 1, None, L2), (10, 2, L2, None), (10, 3, L2, None), (20, 4, L3, None)],
+        "item_src_id bigint, item_surr_id bigint, opened_at timestamp_ntz, closed_at timestamp_ntz",
+    )
+    rows = spark.createDataFrame([(10, L1), (10, L1), (10, L2), (20, L2), (30, L3)], "item_id bigint, run_ts timestamp_ntz")
+    got = D.surrogate_at(rows, versions).collect()
+    assert sorted(tuple(r) for r in got) == [(10, L1, 1), (10, L1, 1), (10, L2, 3), (20, L2, -1), (30, L3, -1)]
+
+
+def test_new_facts_appended_twice_are_stored_once(spark):
+    mart = PL.Mart(spark, new_work_dir(spark, "append-twice"))
+    dim = small_dim(spark)
+    mart.bootstrap(dim=dim)
+    rows = spark.createDataFrame([(L1, 10, W1, 5, 4, 1, 1), (L1, 20, W1, 7, 6, 1, 1)],
+                                 "run_ts timestamp_ntz, item_id bigint, ts timestamp_ntz, avg_high_price bigint, "
+                                 "avg_low_price bigint, high_price_volume bigint, low_price_volume bigint")
+    new = mart.new_facts(rows, lambda fresh: PL.FA.attach_active_surrogate(fresh, dim))
+    assert mart.append(new).count() == 2
+    assert mart.append(new).count() == 0
+    assert sorted(r.price_5m_id for r in mart.facts.read().collect()) == [1, 2]

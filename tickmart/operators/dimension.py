@@ -302,22 +302,19 @@ def version_activity(first: DataFrame, dim: DataFrame) -> DataFrame:
 def surrogate_at(rows: DataFrame, activity: DataFrame, time_col: str = "run_ts") -> DataFrame:
     """Attach the key of the version active at each row's ``time_col`` (largest), else -1.
 
-    Joins on item id, then a range condition on the activity interval; an item
-    has few versions, so the fan-out before the per-row max is small.
+    An item's few versions are gathered in one list, so each row meets them in one
+    join and need not be moved again to pick one.
     """
-    a = activity.select(
-        F.col("item_src_id").alias("_a_item"), F.col("item_surr_id").alias("_a_surr"), "opened_at", "closed_at"
-    )
+    version = F.struct("item_surr_id", "opened_at", "closed_at")
+    versions = activity.groupBy(F.col("item_src_id").alias("item_id")).agg(F.collect_list(version).alias("_versions"))
     t = F.col(time_col)
-    cond = (
-        (F.col("item_id") == F.col("_a_item"))
-        & (F.col("opened_at").isNull() | (F.col("opened_at") <= t))
-        & (F.col("closed_at").isNull() | (F.col("closed_at") > t))
+    active = F.filter(
+        "_versions",
+        lambda v: (v["opened_at"].isNull() | (v["opened_at"] <= t)) & (v["closed_at"].isNull() | (v["closed_at"] > t)),
     )
-    keys = rows.columns
-    j = rows.join(a, cond, "left")
-    return j.groupBy(*keys).agg(F.max("_a_surr").alias("_s")).select(
-        *keys, F.coalesce("_s", F.lit(schemas.UNKNOWN_SURR_ID).cast("bigint")).alias("item_surr_id")
+    found = F.array_max(F.transform(active, lambda v: v["item_surr_id"]))
+    return rows.join(versions, "item_id", "left").select(
+        *rows.columns, F.coalesce(found, F.lit(schemas.UNKNOWN_SURR_ID).cast("bigint")).alias("item_surr_id")
     )
 
 

@@ -212,11 +212,13 @@ class Mart:
             stored = FA.price_rows(stored, self.labels)
         stored = stored.select(F.col("item_src_id").alias("item_id"), "ts")
         fresh = FA.resolve_new_facts(rows, stored).transform(cut)
-        return FA.to_fact_rows(FA.number_facts(lookup(fresh), self.facts.max_id()), self.labels).transform(cut)
+        # numbered first: numbering reads its rows twice, and would look them up twice
+        found = lookup(FA.number_facts(fresh, self.facts.max_id())).transform(cut)
+        return FA.to_fact_rows(found, self.labels)
 
     def append(self, facts: DataFrame) -> DataFrame:
-        """Append facts that are not stored yet; returns those appended."""
-        return self.facts.append_new(facts, self.grain)
+        """Append what ``new_facts`` found, but for facts stored since; returns those appended."""
+        return self.facts.append_new(facts, self.grain, compared=True)
 
     def bootstrap(self, dim: DataFrame | None = None, facts: DataFrame | None = None,
                   run_ts="2000-01-01 00:00:00") -> None:
