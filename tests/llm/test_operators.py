@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -311,3 +312,10 @@ def test_a_passage_that_lies_where_a_very_long_text_is_cut(spark):
         rows.append((k + 2, f"{k}{text[at : at + 500]}{k}"))
     found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
     check(found.withColumn("kept", F.sha2("kept", 256)), brute.remove_repeats(rows))
+
+
+def test_large_batches_are_worked_on_in_parts():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(at, at + size))}) for at, size in ((0, 2500), (2500, 0), (2500, 3))]
+    parts = list(text.few_rows(iter(batches)))
+    assert [p.num_rows for p in parts] == [1000, 1000, 500, 3]
+    assert [n for p in parts for n in p["n"].to_pylist()] == list(range(2503))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickmart.llm.text import KEY, keep_rows, texts
+from tickmart.llm.text import KEY, few_rows, keep_rows, texts
 from tickmart.session import new_work_dir
 
 UNKNOWN = "und"
@@ -119,7 +119,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
     classifier = Classifier(profiles)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in few_rows(batches):
             found = [classifier(t) for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"], b["id_"], b["text_key"], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm.pieces import encoder
-from tickmart.llm.text import texts
+from tickmart.llm.text import few_rows, texts
 
 SEQUENCE = 4096
 END = np.array([1], "<u4").tobytes()
@@ -56,7 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(tokenizer)
-        for b in batches:
+        for b in few_rows(batches):
             row, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(b["text"].to_pylist()):
                 ids = enc.encode(text) + END

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmart.llm.hashing import Slices, mix
-from tickmart.llm.text import KEY, NO_ID, keep_one, sieve, texts
+from tickmart.llm.text import KEY, NO_ID, few_rows, keep_one, sieve, texts
 from tickmart.session import cut, new_work_dir
 
 _BLANK = np.zeros(256, bool)
@@ -199,7 +199,7 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in few_rows(batches):
             sets = [shingles(t, words) for t in b["text"].to_pylist()]
             sizes = np.array([len(s) for s in sets])
             yield pa.RecordBatch.from_arrays(
@@ -208,7 +208,7 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
             )
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in few_rows(batches):
             sets = [s for t in b["text"].to_pylist() if len(s := shingles(t, words))]
             parts = [signatures(s, percent, common).view("i8") for s in sets]
             owners = np.repeat(set_ids(sets), [len(p) for p in parts])
