@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -112,6 +113,33 @@ def test_near_copies_in_a_family_of_many_blocks(spark, monkeypatch):
     check(found.select("doc_id", "n_shingles", "component_id"), brute.near_copies(rows))
 
 
+def test_comparing_large_unrelated_sets_takes_little_more_memory_than_they_do():
+    rnd = np.random.default_rng(5)
+    sets = [np.sort(rnd.integers(0, 2**64, 5000, "u8")) for _ in range(300)]
+    sets[200] = np.sort(np.concatenate((sets[10][:4600], sets[200][:400])))
+    for second, want in ((np.zeros(300, bool), {10, 200}), (np.arange(300) >= 150, {10, 200}), (np.arange(300) >= 250, set())):
+        tracemalloc.start()
+        found = set_join.linked(sets, second, 80)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert {k for link in found for k in link} == want
+        assert peak < 2.5 * sum(s.nbytes for s in sets)
+
+
+def test_blocks_meet_if_their_sets_may_be_linked_and_no_others(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "BLOCK", 10)
+    sizes = [*range(20, 320, 3), *[50] * 40]
+    sets = spark.createDataFrame([(k, k % 2, n) for k, n in enumerate(sizes)], "set_id bigint, family bigint, n_shingles bigint")
+    rows = set_join.in_blocks(sets, 80).collect()
+    assert len(rows) == len(sizes)
+    for a in rows:
+        for b in rows:
+            if a["family"] == b["family"] and 100 * min(a["n_shingles"], b["n_shingles"]) >= 80 * max(a["n_shingles"], b["n_shingles"]):
+                assert b["block"] in a["others"]
+    least, most = (f(rows, key=lambda r: r["n_shingles"]) for f in (min, max))
+    assert most["block"] not in least["others"]
+
+
 def test_the_near_copy_stage_drops_a_copy_with_a_sixth_more_text(spark):
     words = [f"w{k}" for k in range(460)]
     rows = [(1, " ".join(words[:400])), (2, " ".join(words)), (3, " ".join(words[200:]))]

@@ -100,3 +100,8 @@ class PieceEncoder:
 def encoder(name: str) -> PieceEncoder:
     """This worker's encoder for a tokenizer file; its cache serves every task the worker runs."""
     return PieceEncoder(tokenizer_path(name))
+
+
+def forget() -> None:
+    """Let go of this worker's encoders and their caches, before work that needs the memory."""
+    encoder.cache_clear()

@@ -12,6 +12,7 @@ Links between documents are found exactly, without comparing all pairs:
 
 Equal sets are one set from the start, so any number of copies costs one comparison.
 A family larger than ``BLOCK`` sets is compared block against block in separate tasks.
+Blocks hold sets of similar size, and those too different in size for a link never meet.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmart.llm.hashing import Slices, mix
+from tickmart.llm.pieces import forget
 from tickmart.llm.text import KEY, NO_ID, few_rows, keep_one, sieve, texts
 from tickmart.session import cut, new_work_dir
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 BLOCK = 600
+LARGE = 4000  # a set of more shingles takes the room of several in a block
 GROUP = 32
 SAMPLE = 10_000
 CLASSES = [1]
@@ -110,24 +113,52 @@ def common_shingles(rows: DataFrame, words: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in often.select("token").collect()], "i8").view("u8"))
 
 
+def held_in(tokens: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Places in ``tokens`` (sorted) of those of ``some`` that are there."""
+    at = np.searchsorted(tokens[:-1], some)
+    return at[tokens[at] == some]
+
+
+def shared_tokens(sets: list[np.ndarray], second: np.ndarray) -> np.ndarray:
+    """Sorted tokens that can be in an overlap: those of several sets or, if there is a second block, of both blocks."""
+    first = np.concatenate([np.zeros(0, "u8"), *(s for s, other in zip(sets, second, strict=True) if not other)])
+    first.sort()
+    if second.any():
+        found = [held_in(first, s) for s, other in zip(sets, second, strict=True) if other and len(first)]
+        found = np.sort(np.concatenate([np.zeros(0, "u8"), *(first[at] for at in found)]))
+    else:
+        found = first[1:][first[1:] == first[:-1]]
+    return found[np.diff(found, prepend=~found[:1]) != 0]
+
+
 def linked(sets: list[np.ndarray], second: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between ``sets`` that connect them as all their links would.
 
     ``second`` marks the sets of a second block; if there are any, only links between
     the blocks are looked for.
     """
-    size = np.array([len(s) for s in sets])
-    column = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    bounds = np.concatenate(([0], np.cumsum(size)))
+    two = second.any()
+    shared = shared_tokens(sets, second)
+    if not len(shared):
+        return []
+    columns = [held_in(shared, s) for s in sets]
+    near = np.array([len(c) * 100 >= len(s) * percent and len(c) > 0 for c, s in zip(columns, sets, strict=True)])
+    near = np.flatnonzero(near)  # no other set has enough in common with any
+    if not len(near):
+        return []
+    size, second = np.array([len(sets[k]) for k in near]), second[near]
+    columns = [columns[k] for k in near]
+    bounds = np.concatenate(([0], np.cumsum([len(c) for c in columns])))
+    column = np.concatenate(columns)
 
     def overlaps(members: list[int]) -> np.ndarray:
         """Tokens that each set shares with the union of ``members``."""
-        union = np.zeros(column.max() + 1, np.int32)
+        union = np.zeros(len(shared), np.int32)
         for m in members:
             union[column[bounds[m] : bounds[m + 1]]] = 1
         return np.add.reduceat(union[column], bounds[:-1])
 
-    parent = list(range(len(sets)))
+    parent = list(range(len(near)))
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -135,8 +166,8 @@ def linked(sets: list[np.ndarray], second: np.ndarray, percent: int) -> list[tup
         return x
 
     queries = np.flatnonzero(~second)
-    members = np.flatnonzero(second) if second.any() else queries
-    members = sorted(members.tolist(), key=lambda m: int(sets[m][0]))  # similar sets often share their least hash
+    members = np.flatnonzero(second) if two else queries
+    members = sorted(members.tolist(), key=lambda m: int(columns[m][0]))  # similar sets often share their least hash
     out = []
     for k in range(0, len(members), GROUP):
         group = members[k : k + GROUP]
@@ -146,7 +177,7 @@ def linked(sets: list[np.ndarray], second: np.ndarray, percent: int) -> list[tup
             for q in open_for[both * 100 >= (size[open_for] + size[m] - both) * percent].tolist():
                 if (a := root(q)) != (b := root(m)):
                     parent[a] = b
-                    out.append((q, m))
+                    out.append((int(near[q]), int(near[m])))
     return out
 
 
@@ -169,6 +200,30 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select("a", F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
+def in_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` (set_id, family, n_shingles) with the ``block`` of each in its family, and the blocks it may have links in, ``others``.
+
+    Blocks are cut along the sizes of sets. A family's sizes are counted in steps of 5 %,
+    so however large it is, few rows tell where each block begins.
+    """
+    step, room = F.floor(F.log("n_shingles") * 20), F.greatest(F.lit(1.0), F.col("n_shingles") / LARGE)
+    steps = sets.groupBy("family", step.alias("step")).agg(F.sum(room).alias("room"))
+    family = Window.partitionBy("family")
+    steps = steps.select(
+        "family", "step", "room", F.sum("room").over(family).alias("all"), F.sum("room").over(family.orderBy("step")).alias("until")
+    )
+    blocks = F.ceil(F.col("all") / BLOCK)
+    place = F.col("until") - F.col("room") * F.pmod(F.xxhash64("set_id"), F.lit(1 << 20)) / (1 << 20)
+    block = F.least(F.floor(place / F.col("all") * blocks), blocks - 1).cast("int")
+    placed = cut(sets.withColumn("step", step).join(steps, ["family", "step"]).select(*sets.columns, block.alias("block")))
+
+    spans = placed.groupBy("family", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    other = spans.toDF("family", "other", "low_", "high_")
+    meet = F.greatest("low", "low_") * percent <= F.least("high", "high_") * 100
+    others = spans.join(other, "family").where(meet).groupBy("family", "block").agg(F.collect_list("other").alias("others"))
+    return placed.join(others, ["family", "block"])
+
+
 def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between the sets of each family, one task per pair of its blocks."""
 
@@ -178,8 +233,8 @@ def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Dat
         found = linked(sets, (rows["block"] != rows["i"]).to_numpy(), percent)
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = texts(docs).select(*KEY, "text").where(sieve(members)).join(members, KEY).select("set_id", "text", "family", "block", other.alias("other"))
+    rows = texts(docs).select(*KEY, "text").where(sieve(members)).join(members, KEY)
+    rows = rows.select("set_id", "text", "family", "block", F.explode("others").alias("other"))
     rows = rows.select("set_id", "text", "family", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     return rows.groupBy("family", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
@@ -199,6 +254,7 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for b in few_rows(batches):
             sets = [shingles(t, words) for t in b["text"].to_pylist()]
             sizes = np.array([len(s) for s in sets])
@@ -228,11 +284,8 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     families = components(parts.select(F.col("set_id").alias("a"), least.alias("b")))
     families = cut(families.toDF("set_id", "family"))
 
-    blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("first"))
-    members = families.join(blocks, "family").join(sets, "set_id").select(
-        "first.*", "set_id", "family", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block")
-    )
+    sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("first"), F.min("n_shingles").alias("n_shingles"))
+    members = in_blocks(families.join(sets, "set_id"), percent).select("first.*", "set_id", "family", "block", "others")
     members.write.parquet(f"{work}/members")  # read back, its size is known: while it is small, texts stay where they are
     members = docs.sparkSession.read.parquet(f"{work}/members")
     joined = components(_links(docs, members, words, percent)).toDF("set_id", "component")
