@@ -113,6 +113,14 @@ def test_near_copies_in_a_family_of_many_blocks(spark, monkeypatch):
     check(found.select("doc_id", "n_shingles", "component_id"), brute.near_copies(rows))
 
 
+def test_a_small_piece_cache_stays_small_and_gives_the_same_tokens():
+    texts = [" ".join(f"{a}{b}" for a in WORDS) for b in "abcdefgh"]
+    few, many = (pieces.PieceEncoder(pieces.tokenizer_path("word_bpe_49k.json"), cached) for cached in (5, 1000))
+    for t in texts:
+        assert few.encode(t) == many.encode(t)
+        assert len(few.ids) <= 5 < len(many.ids)
+
+
 def test_comparing_large_unrelated_sets_takes_little_more_memory_than_they_do():
     rnd = np.random.default_rng(5)
     sets = [np.sort(rnd.integers(0, 2**64, 5000, "u8")) for _ in range(300)]

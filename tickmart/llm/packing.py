@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm.pieces import encoder
+from tickmart.llm.pieces import MAX_CACHED, encoder
 from tickmart.llm.text import few_rows, texts
 
 SEQUENCE = 4096
@@ -51,11 +51,11 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, cached: int) -> DataFrame:
     """The pieces of at most ``capacity`` tokens of every row, each document ended by token 1."""
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc = encoder(tokenizer)
+        enc = encoder(tokenizer, cached)
         for b in few_rows(batches):
             row, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(b["text"].to_pylist()):
@@ -77,16 +77,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     return rows.select("doc_id", "text").mapInArrow(cut_up, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", capacity: int = SEQUENCE) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str = "word_bpe_49k.json", capacity: int = SEQUENCE, cached: int = MAX_CACHED
+) -> DataFrame:
     """Place every document of ``docs`` in sequences of at most ``capacity`` tokens.
 
     Only a document longer than a sequence is cut. Returns one row per piece:
     ``doc_id``, ``piece``, ``start`` in its document, ``length``, ``ids_crc32``, and its place
     ``sequence_id`` and ``offset``. A null text is empty and holds its end token only; null or
-    repeated ids are packed like any other.
+    repeated ids are packed like any other. A worker remembers the tokens of up to ``cached``
+    pieces of text: fewer take less memory and more time.
     """
     groups = docs.count() // GROUP_DOCS + 1
-    pieces = token_pieces(docs, tokenizer, capacity)
+    pieces = token_pieces(docs, tokenizer, capacity, cached)
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:

@@ -48,11 +48,11 @@ def _byte_letters() -> dict[int, str]:
 class PieceEncoder:
     """Token ids of texts, as the ``tokenizers`` library gives them without added special tokens.
 
-    The cache is emptied when it holds ``MAX_CACHED`` pieces, so a worker's memory
+    The cache is emptied when it holds ``cached`` pieces, so a worker's memory
     stays bounded whatever the corpus holds.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached: int = MAX_CACHED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -64,6 +64,7 @@ class PieceEncoder:
         self.words = self.tokenizer.normalizer is not None
         self.letters = _byte_letters()
         self.ids: dict[str, bytes] = {}
+        self.cached = cached
 
     def _tokenize(self, piece: str) -> bytes:
         if _PLAIN(piece):  # one word: no need for the pre-tokenizer
@@ -79,7 +80,7 @@ class PieceEncoder:
 
     def _get(self, piece: str) -> bytes:
         if (ids := self.ids.get(piece)) is None:
-            if len(self.ids) >= MAX_CACHED:
+            if len(self.ids) >= self.cached:
                 self.ids.clear()
             ids = self.ids[piece] = self._tokenize(piece)
         return ids
@@ -97,9 +98,9 @@ class PieceEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(name: str) -> PieceEncoder:
+def encoder(name: str, cached: int = MAX_CACHED) -> PieceEncoder:
     """This worker's encoder for a tokenizer file; its cache serves every task the worker runs."""
-    return PieceEncoder(tokenizer_path(name))
+    return PieceEncoder(tokenizer_path(name), cached)
 
 
 def forget() -> None:
