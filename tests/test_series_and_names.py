@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+import statistics
 from collections import defaultdict
 
 import pytest
@@ -64,6 +66,35 @@ def test_forward_fill_matches_brute_force(spark):
     assert (7, minutes(15), 130, 95, True) in got
 
 
+def brute_spikes(rows, n=12, factor=3.0):
+    """Per item, walk its prices in time order; prices without an item look back within their day only."""
+    series = defaultdict(list)
+    for pid, item, t, _, high, *_rest, system, entity, _ins in rows:
+        if high is not None and (system, entity) == ("stg_market", "stg_5m_prices"):
+            series[item, t.date() if item is None else None].append((t, pid, high))
+    out = set()
+    for (item, _), rs in series.items():
+        rs.sort()
+        for k, (t, pid, high) in enumerate(rs[n:], n):
+            median = statistics.median(r[2] for r in rs[k - n:k])
+            if high > factor * median or high < median / factor:
+                out.add((pid, item, t, high, median))
+    return out
+
+
+def test_spikes_match_brute_force_without_a_join(spark):
+    rng, rows = random.Random(4), []
+    for item, gap in ((1, 5), (2, 70), (3, 400), (4, 3000), (None, 90)):  # from busy items to some with a price every other day
+        for k in range(min(600, 30_000 // gap)):
+            high = None if rng.random() < 0.1 else rng.choice([100, 110, 120, 130, 900, 20] if rng.random() < 0.3 else [100, 105])
+            rows.append((len(rows), 1, minutes(gap * k), item, high, 90, 1, 1, "other" if rng.random() < 0.1 else "stg_market", "stg_5m_prices", INS))
+    found = marts.price_spike_alerts(spark.createDataFrame(rows, schemas.PRICE_FACTS))
+    want = brute_spikes([(r[0], r[3], r[2], *r[3:]) for r in rows])
+    assert {tuple(r) for r in found.collect()} == want
+    assert {r[1] for r in want} >= {1, 2, 3, None}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_name_lookup_folds_case_fully(spark):
     def v(surr, item, name, active=True):
         return (surr, ts("2026-01-01 00:00:00"), OPEN if active else ts("2026-02-01 00:00:00"), item, name,

@@ -247,9 +247,11 @@ def price_volatility(facts: DataFrame) -> DataFrame:
     )
 
 
-def _last_n(arr: Column, n: int) -> Column:
-    """The last ``n`` elements of ``arr`` (all of it when shorter)."""
-    return F.when(F.size(arr) > n, F.slice(arr, F.size(arr) - n + 1, F.lit(n))).otherwise(arr)
+def _median_before(w: Window, n: int) -> Column:
+    """The median of the ``n`` previous instant-buy prices in ``w``; NULL where there are fewer."""
+    before = F.sort_array(F.collect_list("avg_high_price").over(w.rowsBetween(-n, -1)))
+    middle = (F.get(before, F.lit((n - 1) // 2)).cast("double") + F.get(before, F.lit(n // 2)).cast("double")) / 2.0
+    return F.when(F.size(before) == n, middle)
 
 
 def price_spike_alerts(facts: DataFrame, n: int = 12, factor: float = 3.0,
@@ -257,34 +259,29 @@ def price_spike_alerts(facts: DataFrame, n: int = 12, factor: float = 3.0,
     """Instant-buy prices above ``factor`` times, or below 1/``factor`` of, the median
     of the item's ``n`` previous prices.
 
-    The previous prices of a row are its earlier rows in the same day slice plus
-    the last ``n`` prices of earlier slices, carried as one small array per item
-    and slice (at most ``n`` slices back are needed, each holding a price).
+    Most rows find their previous prices within their own day slice. Only the first ``n`` rows of a
+    slice need earlier ones: they are judged in a second pass over the first and last ``n`` rows of
+    each slice, which are few however heavily an item is traded.
     """
     rows = S.with_slice(
         price_rows(facts).where(F.col("avg_high_price").isNotNull())
         .select("price_5m_id", "item_src_id", "ts", "avg_high_price"),
         "ts", slice_seconds,
     )
-    keys = ["item_src_id", S.SLICE]
-    rows = spread(rows, *keys, rows=facts.count())
-    newest_first = S.slice_window(["item_src_id"], F.col("ts").desc())
-    tail = rows.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= n).groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("ts", "avg_high_price"))), lambda e: e["avg_high_price"])
-        .alias("_tail")
-    )
-    earlier = Window.partitionBy("item_src_id").orderBy(S.SLICE).rowsBetween(-n, -1)
-    carried = tail.select(*keys, _last_n(F.flatten(F.collect_list("_tail").over(earlier)), n).alias("_carried"))
-    within = F.collect_list("avg_high_price").over(S.slice_window(["item_src_id"], "ts").rowsBetween(-n, -1))
-    prev = _last_n(F.concat(F.coalesce("_carried", F.array().cast("array<bigint>")), within), n)
-    r = rows.join(carried, keys, "left").select(
-        "price_5m_id", "item_src_id", "ts", "avg_high_price", F.array_sort(prev).alias("_p")
+    size = facts.count()
+    price, median = F.col("avg_high_price").cast("double"), F.col("trailing_median")
+    spike = (price > factor * median) | (price < median / factor)
+
+    w = S.slice_window(["item_src_id"], "ts")
+    within = spread(rows, "item_src_id", S.SLICE, rows=size).select(
+        "price_5m_id", "item_src_id", "ts", "avg_high_price", S.SLICE,
+        _median_before(w, n).alias("trailing_median"), F.lead("ts", n).over(w).isNull().alias("_last"),
     )
-    lo, hi = (n - 1) // 2, n // 2
-    med = (F.get("_p", lo).cast("double") + F.get("_p", hi).cast("double")) / 2.0
-    r = r.where(F.size("_p") == n).withColumn("trailing_median", med)
-    p = F.col("avg_high_price").cast("double")
-    return r.where((p > factor * F.col("trailing_median")) | (p < F.col("trailing_median") / factor)).select(
+    edge = median.isNull() | F.col("_last")
+    # spikes between the edges keep their slice, so that they stay spread over tasks; so do prices without an item, which have no earlier days
+    kept = within.where(edge | spike).withColumn(S.SLICE, F.when(~edge | F.col("item_src_id").isNull(), F.col(S.SLICE)))
+    across = _median_before(S.slice_window(["item_src_id"], "ts"), n)
+    return spread(kept, "item_src_id", S.SLICE, rows=size).withColumn("trailing_median", F.coalesce(median, across)).where(spike).select(
         "price_5m_id", "item_src_id", "ts", "avg_high_price", "trailing_median"
     )
 
