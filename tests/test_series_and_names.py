@@ -30,7 +30,7 @@ def minutes(m):
 
 
 def brute_forward_fill(rows, step=300):
-    """Per item, walk every grid time and take the latest earlier non-NULL price of each side."""
+    """Per item, walk every grid time and take the latest earlier non-NULL price of each side (without an item, of its day)."""
     by_item = defaultdict(list)
     for pid, item, t, _, high, low, *_rest, system, entity, _ins in rows:
         if (system, entity) == ("stg_market", "stg_5m_prices"):
@@ -40,7 +40,7 @@ def brute_forward_fill(rows, step=300):
         lo, hi = min(r[0] for r in rs), max(r[0] for r in rs)
         t = lo
         while t <= hi:
-            upto = sorted((r for r in rs if r[0] <= t), key=lambda r: (r[0], -r[1]))
+            upto = sorted((r for r in rs if r[0] <= t and (item is not None or r[0].date() == t.date())), key=lambda r: (r[0], -r[1]))
             high = next((r[2] for r in reversed(upto) if r[2] is not None), None)
             low = next((r[3] for r in reversed(upto) if r[3] is not None), None)
             out.add((item, t, high, low, not any(r[0] == t for r in rs)))
@@ -66,6 +66,19 @@ def test_forward_fill_matches_brute_force(spark):
     assert (7, minutes(15), 130, 95, True) in got
 
 
+def test_forward_fill_over_days_off_grid_and_without_an_item(spark):
+    rng, rows = random.Random(3), []
+    for item, days in ((1, 1), (2, 4), (3, 4), (None, 4)):
+        for _ in range(40):
+            t = minutes(5 * rng.randrange(days * 288)) + dt.timedelta(microseconds=rng.choice([0, 0, 1, 299_999_999]) if item == 3 else 0)
+            rows.append((len(rows), 1, t, item, *(rng.choice([None, n, n + 1]) for n in (100, 90)), 1, 1, "stg_market", "stg_5m_prices", INS))
+    found = [tuple(r) for r in marts.price_forward_fill(spark.createDataFrame([*rows, (999, 1, None, 1, 5, 4, *rows[0][6:])], schemas.PRICE_FACTS)).collect()]
+    want = brute_forward_fill([(r[0], r[3], r[2], *r[3:]) for r in rows])
+    # a price without a time counts as the item's earliest
+    want = {(*r[:2], *(e if r[0] == 1 and v is None else v for v, e in zip(r[2:4], (5, 4), strict=True)), r[4]) for r in want}
+    assert len(found) == len(want) and set(found) == want
+
+
 def brute_spikes(rows, n=12, factor=3.0):
     """Per item, walk its prices in time order; prices without an item look back within their day only."""
     series = defaultdict(list)

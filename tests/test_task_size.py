@@ -20,7 +20,7 @@ def facts(spark):
     return spark.createDataFrame([*rows, (800, *rows[0][1:9], "other", START)], schemas.PRICE_FACTS)
 
 
-@pytest.mark.parametrize("name", ["keys", "grain", "reconcile", "spikes"])
+@pytest.mark.parametrize("name", ["keys", "grain", "reconcile", "spikes", "fill"])
 def test_tasks_are_dealt_by_rows(spark, facts, monkeypatch, name):
     monkeypatch.setattr(session, "TASK_ROWS", 20)
     landing = spark.createDataFrame([(1, 3, 100, 90, 1, 1, START, START)], schemas.PRICE_LANDING)
@@ -29,6 +29,7 @@ def test_tasks_are_dealt_by_rows(spark, facts, monkeypatch, name):
         "grain": lambda: (checks.check_fact_grain(facts), [(0, START, 2, 2)]),
         "reconcile": lambda: (feed.fact_reconcile_landing(landing, facts), [(START.date(), 1, 1, 799)]),
         "spikes": lambda: (marts.price_spike_alerts(facts), [(799, 19, START + dt.timedelta(minutes=195), 900, 100.0)]),
+        "fill": lambda: (marts.price_forward_fill(facts).where("avg_high_price = 900"), [(19, START + dt.timedelta(minutes=195), 900, 90, False)]),
     }[name]()
     assert [tuple(r) for r in found.collect()] == want
     assert ", 41" in found._jdf.queryExecution().optimizedPlan().toString()  # 801 rows, 20 in a task

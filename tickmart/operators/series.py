price_forward_fill: make the five-minute series last, after sorting

Symptom: Single tasks had to hold and sort far more than their share of the prices, which spills to disk as tables grow.
Evidence: The whole five-minute series was made first, then shuffled and sorted together with the stored prices; one task took 806 MB on 0.05 GB of prices.
Fix: Only stored prices are moved and sorted, in tasks sized by rows. Each price then gives out the times from its own until the item's next price.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 590 s, shuffle 1.44 -> 0.70 GB, spill 0.44 -> 0.00 GB, read 0.78 -> 0.32 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 906 -> 76 MB; at 6 GB of input CPU 2605 -> 1966 s, shuffle 8.69 -> 4.32 GB, spill 3.65 -> 0.00 GB, read 4.64 -> 1.91 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 907 -> 470 MB; with hot keys, at 1 GB of input CPU 735 -> 575 s, shuffle 1.42 -> 0.67 GB, spill 0.44 -> 0.00 GB, read 0.76 -> 0.31 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 907 -> 168 MB.

@@ -55,15 +55,15 @@ def with_halo(rows: DataFrame, ts_col: str = "ts", slice_seconds: int = DAY_SECO
     return own.unionByName(context)
 
 
-def carry_forward(summary: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+def carry_forward(summary: DataFrame, keys: Sequence[str], cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """For each ``(keys, slice)``, the last non-NULL value of each column in earlier slices.
 
     ``summary`` holds one row per ``(keys, slice)`` with the slice's own last
-    values in ``cols``. Returns ``(keys, slice, carried_<col>...)``.
+    values in ``cols``. Returns ``(keys, slice, keep..., carried_<col>...)``.
     """
     w = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return summary.select(
-        *keys, SLICE, *[F.last(c, ignorenulls=True).over(w).alias(f"carried_{c}") for c in cols]
+        *keys, SLICE, *keep, *[F.last(c, ignorenulls=True).over(w).alias(f"carried_{c}") for c in cols]
     )
 
 

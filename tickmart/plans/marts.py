@@ -25,6 +25,7 @@ from tickmart.session import spread
 
 DEFAULT_TAX_BPS = 200
 DEFAULT_TAX_CAP = 5_000_000
+NO_ITEM = -(2**63)
 
 
 def floor_div(a: Column, b: int) -> Column:
@@ -289,49 +290,46 @@ def price_spike_alerts(facts: DataFrame, n: int = 12, factor: float = 3.0,
 def price_forward_fill(facts: DataFrame, step_seconds: int = 300, slice_seconds: int = S.DAY_SECONDS) -> DataFrame:
     """A gap-free series per item, carrying each side's last known price forward.
 
-    Grid rows are unioned with the stored rows; a window per item and day
-    slice, ordered by time with the grid row last at its time, carries the last
-    non-NULL price of each side, and prices from earlier slices fill what is
-    still NULL. Stored rows sharing a window are ordered so the first inserted
-    one (smallest ``price_5m_id``) counts as the latest, as in first-write-wins.
+    Each stored row answers for the grid times from its own time until the item's next stored row.
+    They are generated last, so only stored rows are moved and sorted. A window per item and day slice
+    finds the next row and the last non-NULL price of each side; prices from earlier slices fill what is
+    still NULL. Stored rows sharing a window are ordered so the first inserted one (smallest
+    ``price_5m_id``) counts as the latest, as in first-write-wins.
     """
-    rows = price_rows(facts).select(
-        "item_src_id", "ts", "avg_high_price", "avg_low_price", "price_5m_id", F.lit(0).alias("_grid")
+    rows = S.with_slice(
+        # joins drop NULL keys, so prices without an item go by an id that no item has
+        price_rows(facts).select(F.coalesce("item_src_id", F.lit(NO_ITEM)).alias("item_src_id"), "ts", "avg_high_price", "avg_low_price", "price_5m_id"),
+        "ts", slice_seconds,
     )
-    bounds = rows.groupBy("item_src_id").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
-    grid = bounds.select(
-        "item_src_id",
-        F.explode(F.sequence("_lo", "_hi", F.make_dt_interval(secs=F.lit(step_seconds)))).alias("ts"),
-        F.lit(None).cast("bigint").alias("avg_high_price"),
-        F.lit(None).cast("bigint").alias("avg_low_price"),
-        F.lit(None).cast("bigint").alias("price_5m_id"),
-        F.lit(1).alias("_grid"),
+    keys, known = ["item_src_id", S.SLICE], F.col("item_src_id") != NO_ITEM
+    w = S.slice_window(["item_src_id"], "ts", F.col("price_5m_id").desc())
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    within = spread(rows, *keys, rows=facts.count()).select(
+        *keys, F.col("ts").alias("_at"), F.lead("ts").over(w).alias("_next"), F.lead(F.lit(True)).over(w).isNull().alias("_last"),
+        F.first("ts").over(run).alias("_first"),
+        F.last("avg_high_price", ignorenulls=True).over(run).alias("_h"),
+        F.last("avg_low_price", ignorenulls=True).over(run).alias("_l"),
     )
-    both = S.with_slice(rows, "ts", slice_seconds).unionByName(S.with_slice(grid, "ts", slice_seconds))
-    # per slice, each side's last non-NULL price in the same order the window uses; slices
-    # holding only grid rows get a row too, so what earlier slices carry reaches them
-    order = F.struct("ts", (-F.col("price_5m_id")).alias("_o"))
-    last = both.groupBy("item_src_id", S.SLICE).agg(
-        F.max(F.when(F.col("avg_high_price").isNotNull(), F.struct(order.alias("k"), "avg_high_price")))
-        ["avg_high_price"].alias("_h"),
-        F.max(F.when(F.col("avg_low_price").isNotNull(), F.struct(order.alias("k"), "avg_low_price")))
-        ["avg_low_price"].alias("_l"),
+    # the last row of a slice holds what the slice passes on
+    slices = Window.partitionBy("item_src_id").orderBy(S.SLICE)
+    summary = within.where("_last").select(
+        *keys, F.min("_first").over(slices).alias("_start"), F.lead("_first").over(slices).alias("_later"),
+        *[F.when(known, F.col(c)).alias(c) for c in ("_h", "_l")],
     )
-    carried = S.carry_forward(last, ["item_src_id"], ["_h", "_l"])
-    w = S.slice_window(["item_src_id"], "ts", "_grid", F.col("price_5m_id").desc())
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    filled = both.select(
-        "item_src_id", "ts", "_grid", S.SLICE,
-        F.last("avg_high_price", ignorenulls=True).over(run).alias("_fh"),
-        F.last("avg_low_price", ignorenulls=True).over(run).alias("_fl"),
-        # the grid row sorts last at its time, so a stored row at that time is its predecessor
-        F.coalesce(F.lag("ts").over(w) != F.col("ts"), F.lit(True)).alias("is_filled"),
-    ).where(F.col("_grid") == 1)
-    return filled.join(carried, ["item_src_id", S.SLICE], "left").select(
-        "item_src_id", "ts",
-        F.coalesce("_fh", "carried__h").alias("avg_high_price"),
-        F.coalesce("_fl", "carried__l").alias("avg_low_price"),
-        "is_filled",
+    carried = S.carry_forward(summary, ["item_src_id"], ["_h", "_l"], keep=["_start", "_later"])
+    until = F.coalesce("_next", "_later", F.timestamp_add("MICROSECOND", F.lit(1), F.col("_at")))
+    to_grid = F.pmod(-F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("_at")), F.lit(step_seconds * 1_000_000))
+    first = F.timestamp_add("MICROSECOND", to_grid, F.col("_at"))
+    step = F.make_dt_interval(secs=F.lit(step_seconds))
+    times = F.when(first < until, F.sequence(first, F.timestamp_add("MICROSECOND", F.lit(-1), until), step))
+    # prices without an item are not carried into other slices
+    holds = known | (S.slice_of(F.col("ts"), slice_seconds) == F.col(S.SLICE))
+    # a left join puts no filter on the rows, so Spark moves them once for both uses
+    return within.join(carried, keys, "left").select("*", F.explode(times).alias("ts")).select(
+        F.nullif("item_src_id", F.lit(NO_ITEM)).alias("item_src_id"), "ts",
+        F.when(holds, F.coalesce(within["_h"], F.col("carried__h"))).alias("avg_high_price"),
+        F.when(holds, F.coalesce(within["_l"], F.col("carried__l"))).alias("avg_low_price"),
+        (F.col("ts") != F.col("_at")).alias("is_filled"),
     )
 
 
